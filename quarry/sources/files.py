@@ -19,14 +19,16 @@ def scan_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType, time_zone: str = "UTC") -> DataFrame:
     """Read a CSV export with a header row and a declared schema.
 
     An empty field is NULL; surrounding spaces and tabs inside values are
     kept (Spark trims them by default); multi-line quoted values are allowed.
-    Timestamps may carry up to six fractional digits.
+    Timestamps are 'YYYY-MM-DD HH:MM:SS' with up to six fractional digits;
+    instants without an offset are read in ``time_zone``.
     """
     return (spark.read.schema(schema)
+            .option("timeZone", time_zone)
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("multiLine", True)
@@ -34,7 +36,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")
+            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]")
             .csv(path))
 
 
@@ -61,7 +63,8 @@ def scan_json_records(spark: SparkSession, path: str, schema: StructType | None
     """
     if schema is None and not infer:
         raise ValueError("declare a schema, or pass infer=True")
-    reader = spark.read.option("mode", "FAILFAST")
+    reader = (spark.read.option("mode", "FAILFAST")
+              .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
