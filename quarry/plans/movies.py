@@ -62,7 +62,8 @@ SNAPSHOT_META = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
 
 def first_listing_per_load(listings: DataFrame) -> DataFrame:
     """Within each load, an id listed on several pages keeps its first (smallest) page."""
-    return latest_per_key(listings, ["id", "loaded_at"], [F.col("page").asc_nulls_last()])
+    return latest_per_key(listings, ["id", "loaded_at"],
+                          [F.col("page").asc_nulls_last(), *tiebreak_order(listings, ["id", "loaded_at", "page"])])
 
 
 def raw_movies(listings: DataFrame) -> DataFrame:
@@ -72,11 +73,13 @@ def raw_movies(listings: DataFrame) -> DataFrame:
 
 # -- staging --------------------------------------------------------------------------
 
-def _listing_order(df: DataFrame) -> list[Column]:
+def listing_order(df: DataFrame) -> list[Column]:
+    """Latest load first, smallest page within a load, then the remaining columns
+    ascending (NULLs first) so that two different rows on one page pick the same row."""
     order = [F.col("loaded_at").desc_nulls_first()]
     if "page" in df.columns:
         order.append(F.col("page").asc_nulls_last())
-    return order
+    return order + tiebreak_order(df, ["id", "loaded_at", "page"])
 
 
 def shape_movies(rows: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def shape_movies(rows: DataFrame) -> DataFrame:
 
 def stg_movies(listings: DataFrame) -> DataFrame:
     """One row per movie from its latest listing load (smallest page within a load)."""
-    return shape_movies(latest_per_key(listings, ["id"], _listing_order(listings)))
+    return shape_movies(latest_per_key(listings, ["id"], listing_order(listings)))
 
 
 def latest_details(details: DataFrame) -> DataFrame:

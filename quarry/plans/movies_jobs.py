@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quarry.functions import latest_of, utc_date
 from quarry.operators.history import scd2_merge, scd2_replay
@@ -368,3 +369,52 @@ def refresh_query(spark, folder):
     ws.overwrite(M.mart_checks(dim, t.fact.read(), ws.read("marts/dim_genres")).coalesce(1),
                  "checks/movies")
     return t.dim.read()
+
+
+# -- API extraction ------------------------------------------------------------------------------
+
+LISTING_RESULT = StructType([f for f in M.LISTINGS_SCHEMA.fields
+                             if f.name not in ("page", "loaded_at", "genre_ids")]
+                            + [StructField("genre_ids", ArrayType(LongType()))])
+
+
+def fetch_listing_pages(spark: SparkSession, transport, url: str, max_pages: int = 5,
+                        release_from: str | None = None, release_to: str | None = None) -> DataFrame:
+    """Listing pages 1..max_pages sorted by popularity in a release window; failed pages
+    skipped; list fields stored as JSON text, one load stamp per call."""
+    from quarry.sources.api import scan_paged_api
+    params = {"sort_by": "popularity.desc"}
+    if release_from:
+        params["primary_release_date.gte"] = release_from
+    if release_to:
+        params["primary_release_date.lte"] = release_to
+    rows = scan_paged_api(spark, transport, url, params, max_pages, LISTING_RESULT)
+    rows = rows.withColumn("genre_ids", F.to_json("genre_ids"))
+    return rows.withColumn("loaded_at", F.current_timestamp()).select(*M.LISTINGS_SCHEMA.fieldNames())
+
+
+DETAIL_RESULT = StructType([
+    StructField("title", StringType()), StructField("release_date", StringType()),
+    StructField("status", StringType()), StructField("runtime", LongType()),
+    StructField("budget", LongType()), StructField("revenue", LongType()),
+    StructField("genres", ArrayType(StructType([StructField("id", LongType()),
+                                                StructField("name", StringType())]))),
+])
+CREDIT_RESULT = StructType([StructField("cast", ArrayType(StructType([
+    StructField("id", LongType()), StructField("name", StringType()),
+    StructField("character", StringType()), StructField("order", LongType())])))])
+
+
+def fetch_details_and_credits(listed: DataFrame, transport, details_url: str, credits_url: str,
+                              partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Details and credits for every listed id, looked up on executors; a failed
+    lookup drops only that record.  Nested fields become JSON text."""
+    from quarry.sources.api import fetch_by_key
+    ids = listed.select("id")
+    details = fetch_by_key(ids, "id", transport, details_url, DETAIL_RESULT, partitions)
+    details = details.select("id", "title", "release_date", "status", "runtime", "budget", "revenue",
+                             F.to_json("genres").alias("genres"), F.lit(None).cast("string").alias("ext_ref"),
+                             F.current_timestamp().alias("loaded_at"))
+    credits = fetch_by_key(ids, "id", transport, credits_url, CREDIT_RESULT, partitions)
+    credits = credits.select("id", F.to_json("cast").alias("cast"), F.current_timestamp().alias("loaded_at"))
+    return details, credits

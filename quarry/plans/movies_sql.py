@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the movie models return."""
 
+_LISTING_TIES = "title ASC NULLS FIRST, original_language ASC NULLS FIRST, original_title ASC NULLS FIRST, overview ASC NULLS FIRST, release_date ASC NULLS FIRST, popularity ASC NULLS FIRST, vote_count ASC NULLS FIRST, vote_average ASC NULLS FIRST, adult ASC NULLS FIRST, genre_ids ASC NULLS FIRST"
+
 _DETAIL_ORDER = ("loaded_at DESC NULLS FIRST, title ASC NULLS FIRST, release_date ASC NULLS FIRST, "
                  "status ASC NULLS FIRST, runtime ASC NULLS FIRST, budget ASC NULLS FIRST, "
                  "revenue ASC NULLS FIRST, genres ASC NULLS FIRST, ext_ref ASC NULLS FIRST")
@@ -11,7 +13,7 @@ _LAST_RUN = "(SELECT max(loaded_at) + INTERVAL 1 HOUR FROM movie_listings)"
 
 def _stg_movies(listings: str) -> str:
     return f"""
-WITH r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, page ASC) AS rn
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, page ASC, {_LISTING_TIES}) AS rn
            FROM {listings})
 SELECT id AS movie_id, title, original_language AS language,
        CAST(nullif(release_date, '') AS DATE) AS release_date, popularity,
@@ -154,8 +156,8 @@ SELECT dimension, id, name, names::BIGINT AS names FROM k WHERE names >= 2
 """
 
 # First occurrence of each id per listing load, as landed in the raw table.
-RAW_LISTINGS_SQL = """
-WITH r AS (SELECT *, row_number() OVER (PARTITION BY id, loaded_at ORDER BY page) AS rn FROM movie_listings)
+RAW_LISTINGS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY id, loaded_at ORDER BY page, {_LISTING_TIES}) AS rn FROM movie_listings)
 SELECT id, title, original_language, original_title, overview, release_date, popularity, vote_count,
        vote_average, adult, genre_ids, loaded_at
 FROM r WHERE rn = 1
@@ -209,7 +211,7 @@ UNION ALL SELECT 'weather_readings', max(fetched_at), count(*) FROM weather_read
 # compared run by run.
 MOVIE_HISTORY_SQL = f"""
 WITH runs AS (SELECT DISTINCT loaded_at + INTERVAL 1 HOUR AS as_of FROM movie_listings),
-l AS (SELECT r.as_of, x.*, row_number() OVER (PARTITION BY r.as_of, x.id ORDER BY x.loaded_at DESC, x.page) AS rn
+l AS (SELECT r.as_of, x.*, row_number() OVER (PARTITION BY r.as_of, x.id ORDER BY x.loaded_at DESC, x.page, {', '.join('x.' + p for p in _LISTING_TIES.split(', '))}) AS rn
       FROM runs r JOIN movie_listings x ON x.loaded_at <= r.as_of),
 d AS (SELECT r.as_of, x.*, row_number() OVER (PARTITION BY r.as_of, x.id ORDER BY {', '.join('x.' + p for p in _DETAIL_ORDER.split(', '))}) AS rn
       FROM runs r JOIN movie_details x ON x.loaded_at <= r.as_of),

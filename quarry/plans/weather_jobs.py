@@ -10,6 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pyspark.sql.types import StructField, StructType
+
 from quarry.functions import utc_date
 from quarry.operators.quality import require_rows
 from quarry.plans import weather as W
@@ -209,3 +211,31 @@ def run_daily_increment(ws: Workspace, fetched: DataFrame) -> None:
     batch = W.latest_readings(fetched)
     if upsert_raw(ws, batch):
         refresh_daily_for(ws, batch)
+
+
+# -- API extraction --------------------------------------------------------------------------
+
+FORECAST_FIELDS = "temperature_2m,relative_humidity_2m,wind_speed_10m"
+
+
+def fetch_station_readings(stations: DataFrame, transport, url: str, start: dt.date,
+                           end: dt.date, partitions: int | None = None) -> DataFrame:
+    """One API request per station for [start, end]; responses landed and flattened.
+
+    Each response body ``{"hourly": {...parallel arrays...}}`` is tagged with
+    its station; failed requests and malformed bodies give no rows.
+    """
+    from quarry.sources.api import fetch
+
+    reqs = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "station_id", "lat", "lon",
+        F.lit(start.isoformat()).alias("start_date"), F.lit(end.isoformat()).alias("end_date"))
+    got = fetch(reqs, transport, url,
+                {"latitude": "lat", "longitude": "lon", "start_date": "start_date",
+                 "end_date": "end_date"}, {"hourly": FORECAST_FIELDS}, partitions)
+    hourly = W.RESPONSES_SCHEMA["hourly"].dataType
+    body = F.from_json("body", StructType([StructField("hourly", hourly)]))
+    landed = got.select(F.monotonically_increasing_id().alias("response_id"), "station_id",
+                        F.col("status").cast("int").alias("status_code"),
+                        F.current_timestamp().alias("fetched_at"), body["hourly"].alias("hourly"))
+    return W.flatten_responses(landed).drop("response_id")

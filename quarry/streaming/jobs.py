@@ -40,8 +40,7 @@ def scans_stream_staging(ws: Workspace, source: str, files_per_batch: int | None
 
 def movies_stream_staging(ws: Workspace, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge streamed listing loads into movie staging: the latest load wins per movie."""
-    table = LatestTable(ws, "staging/latest_listings", ["id"],
-                        lambda df: [F.col("loaded_at").desc_nulls_first(), F.col("page").asc_nulls_last()])
+    table = LatestTable(ws, "staging/latest_listings", ["id"], M.listing_order)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         table.merge(batch)
