@@ -24,10 +24,17 @@ import urllib.parse
 import urllib.request
 from collections.abc import Mapping
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+# Executors may not have this package installed: ship this module's code (the
+# request loop and the transports) by value with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESPONSE_COLUMNS = "status int, body string"
 
 
