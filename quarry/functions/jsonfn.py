@@ -37,7 +37,7 @@ def parse_json_array(c, element: DataType, strict: bool = True) -> Column:
     if strict:
         return F.when(col.isNull(), F.lit(None)).when(
             F.ltrim(col).startswith("["), parsed).otherwise(
-            F.raise_error(F.concat(F.lit("not a JSON array: "), F.substring(col, 1, 80))))
+            F.raise_error(F.concat(F.lit("not a JSON array: "), col)))
     return F.when(is_json_array(col), parsed)
 
 

@@ -30,18 +30,24 @@ def normalize_email(c) -> Column:
     return F.lower(strip_whitespace(c))
 
 
+# letters whose title case is not their upper case: ligatures, digraphs, some Greek and Georgian letters
+TITLE_LETTERS = {chr(i): chr(i).title() for i in range(0x20000) if chr(i).isalpha() and chr(i).title() != chr(i).upper()}
+
+
 def title_case(c) -> Column:
     """Title-case each run of letters after stripping surrounding whitespace.
 
     Any non-letter ends a run, so ``o'NEIL`` becomes ``O'Neil`` and
     ``mary-jane`` becomes ``Mary-Jane`` (``initcap`` would only split on
-    spaces).  A run starting with ``ß`` starts with ``Ss``, its title case.
+    spaces).  Letters with a title case of their own get it: ``ß`` becomes ``Ss``.
     """
     parts = F.split(strip_whitespace(c), r"(?<=\P{L})(?=\p{L})")
 
+    special = F.create_map(*[F.lit(x) for pair in TITLE_LETTERS.items() for x in pair])
+
     def cap(part: Column) -> Column:
         head = F.substring(part, 1, 1)
-        head = F.when(head == F.lit("ß"), F.lit("Ss")).otherwise(F.upper(head))
+        head = F.coalesce(F.element_at(special, head), F.upper(head))
         return F.concat(head, F.lower(F.substring(part, 2, 1 << 30)))
 
     return F.array_join(F.transform(parts, cap), "")

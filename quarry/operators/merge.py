@@ -23,31 +23,6 @@ def fail_on_duplicate_keys(df: DataFrame, keys: Sequence[str], what: str = "batc
               .where(F.col("__n") >= 1).drop("__n"))
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                  update_cols: Sequence[str] | None = None) -> DataFrame:
-    """Insert new keys; on a match overwrite only ``update_cols``, even with NULL.
-
-    The batch must have unique keys (a duplicate fails the job); columns not
-    listed keep the stored value.
-    """
-    batch = fail_on_duplicate_keys(batch, keys)
-    cols = [c for c in target.columns]
-    update = set(update_cols if update_cols is not None else [c for c in cols if c not in keys])
-    t = target.withColumn("__in_target", F.lit(True))
-    b = batch.select(*[F.col(c).alias(f"__new_{c}") if c not in keys else F.col(c) for c in cols]
-                     ).withColumn("__in_batch", F.lit(True))
-    j = t.join(b, list(keys), "full_outer")
-    out = []
-    for c in cols:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in update:
-            out.append(F.when(F.col("__in_batch"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.when(F.col("__in_target"), F.col(c)).otherwise(F.col(f"__new_{c}")).alias(c))
-    return j.select(*out)
-
-
 def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                  order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the first under ``order`` among stored and new rows.
@@ -76,8 +51,3 @@ def incremental_replace(target: DataFrame | None, batch: DataFrame, keys: Sequen
         return batch
     gone = batch.select(*keys).distinct()
     return target.join(gone, list(keys), "left_anti").unionByName(batch.select(*target.columns))
-
-
-def incremental_append(target: DataFrame | None, source: DataFrame, ts_col: str, mark) -> DataFrame:
-    """Rows to append: all on the first run, later only those past the mark."""
-    return filter_new_rows(source, ts_col, mark if target is not None else None)

@@ -16,13 +16,6 @@ from quarry.functions._util import as_col
 
 # -- projections --------------------------------------------------------------
 
-def select_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence) -> DataFrame:
-    """Pick, order and rename columns: ``{source: target}`` or a list of names/pairs."""
-    items = mapping.items() if isinstance(mapping, Mapping) else [
-        (m, m) if isinstance(m, str) else m for m in mapping]
-    return df.select(*[as_col(src).alias(dst) for src, dst in items])
-
-
 def select_first_n(df: DataFrame, n: int) -> DataFrame:
     """Keep the first ``n`` columns in table order (all of them if fewer)."""
     return df.select(*df.columns[:n])
@@ -30,7 +23,7 @@ def select_first_n(df: DataFrame, n: int) -> DataFrame:
 
 def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True) -> DataFrame:
     """Cast the named columns; bad input fails the job unless ``strict`` is off."""
-    cast = (lambda c, t: F.col(c).cast(t)) if strict else (lambda c, t: F.try_cast(F.col(c), t))
+    cast = (lambda c, t: F.col(c).cast(t)) if strict else (lambda c, t: F.col(c).try_cast(t))
     return df.withColumns({c: cast(c, t) for c, t in types.items()})
 
 
@@ -52,24 +45,6 @@ def filter_values(df: DataFrame, allowed: Mapping[str, object]) -> DataFrame:
     return df.where(cond)
 
 
-def filter_regex(df: DataFrame, c: str, pattern: str) -> DataFrame:
-    """Keep rows whose column matches the Java regex; NULL is dropped."""
-    return df.where(F.col(c).rlike(pattern))
-
-
-def filter_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop rows lacking any of the required columns."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
-def filter_date_range(df: DataFrame, c, lo, hi) -> DataFrame:
-    """Inclusive bounds on a date or time column."""
-    return df.where(as_col(c).between(F.lit(lo), F.lit(hi)))
-
-
 def classify(rules: Sequence[tuple[Column, object]], default) -> Column:
     """First matching rule wins; a NULL condition does not match and falls through."""
     expr = None
@@ -82,11 +57,6 @@ def classify(rules: Sequence[tuple[Column, object]], default) -> Column:
 
 # -- joins ----------------------------------------------------------------------
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left outer equi-join; adaptive execution picks broadcast or sort-merge."""
-    return left.join(right, list(keys), "left")
-
-
 def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
               null_safe: bool = False) -> DataFrame:
     """Rows of ``left`` with no match in ``right``."""
@@ -102,37 +72,6 @@ def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 # -- aggregates -----------------------------------------------------------------
 
-def group_totals(df: DataFrame, keys: Sequence[str], sum_cols: Mapping[str, Column],
-                 count_name: str = "total") -> DataFrame:
-    """COUNT(*) and sums per group; NULL keys form their own group.
-
-    Partial aggregation runs before the shuffle, so a hot group costs one
-    row per map task, not one per input row.
-    """
-    aggs = [F.count(F.lit(1)).alias(count_name)]
-    aggs += [F.sum(expr).alias(name) for name, expr in sum_cols.items()]
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """DISTINCT over the whole tuple of ``cols`` (NULL equals NULL)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def high_water_mark(df: DataFrame, ts_col: str) -> DataFrame:
-    """One row, one column ``mark``: the maximum of ``ts_col``; NULL when empty."""
-    return df.agg(F.max(ts_col).alias("mark"))
-
-
-def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with the row count of each stage, in one column per stage."""
-    out = None
-    for name, frame in stages.items():
-        one = frame.agg(F.count(F.lit(1)).alias(name))
-        out = one if out is None else out.crossJoin(one)
-    return out
-
-
 # -- windows --------------------------------------------------------------------
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -145,11 +84,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], position_cols: Sequence[str]) -> DataFrame:
-    """Keep the first occurrence of each key by position (page, then position)."""
-    return latest_per_key(df, keys, [F.col(c).asc_nulls_last() for c in position_cols])
-
-
 def tiebreak_order(df: DataFrame, exclude: Iterable[str]) -> list[Column]:
     """All remaining columns in table order, ascending with NULLs first.
 
@@ -161,17 +95,6 @@ def tiebreak_order(df: DataFrame, exclude: Iterable[str]) -> list[Column]:
 
 # -- sorts and limits ------------------------------------------------------------
 
-def order_by(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Ascending sort with NULLs last."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-
-
-def top_k(df: DataFrame, order_col: str, k: int, tiebreak: Sequence[str] = ()) -> DataFrame:
-    """The k rows with the largest ``order_col`` (planned as TakeOrderedAndProject)."""
-    return df.orderBy(F.col(order_col).desc_nulls_last(),
-                      *[F.col(c).asc_nulls_last() for c in tiebreak]).limit(k)
-
-
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first k rows of each group under ``order``, numbered 1..k."""
@@ -180,11 +103,3 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 # -- set operations ---------------------------------------------------------------
-
-def union_tagged(frames: Mapping[str, DataFrame], tag_col: str) -> DataFrame:
-    """Stack frames by column name, tagging each row with its frame's key."""
-    out = None
-    for tag, frame in frames.items():
-        tagged = frame.withColumn(tag_col, F.lit(tag))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out

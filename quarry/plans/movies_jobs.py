@@ -20,6 +20,7 @@ from quarry.operators.relational import latest_per_key, tiebreak_order
 from quarry.plans import movies as M
 from quarry.sinks import Workspace
 from quarry.sources import scan_table
+from quarry.sources.api import fetch, fetch_urls, land_answers
 
 STG_MOVIES = "staging/stg_movies"
 STG_DETAILS = "staging/stg_movie_details"
@@ -79,7 +80,10 @@ def dim_actors_query(spark, folder):
 
 
 def dim_genres_query(spark, folder):
-    return M.dim_genres(_details(spark, folder))
+    """Genre dimension; detail rows with malformed genres text are set aside in a table."""
+    details = _details(spark, folder)
+    Workspace.fresh(spark, "movie-genres").overwrite(M.genre_quarantine(details), "quarantine/movie_genres")
+    return M.dim_genres(details)
 
 
 def bridge_query(spark, folder):
@@ -296,13 +300,13 @@ def run_calendar_lookup(events: DataFrame, time_col: str, runs: DataFrame) -> Da
 def movie_observations(listings: DataFrame, details: DataFrame) -> DataFrame:
     """dim_movie rows at every run time where a movie's listing or details changed.
 
-    Runs happen one hour after each listing load; a detail lookup becomes
-    visible at the first run at or after its stamp.  Per movie, the latest
+    Runs happen one hour after each listing load; a listing or detail lookup
+    becomes visible at the first run at or after its stamp.  Per movie, the latest
     listing and the latest lookup seen so far are carried forward in time.
     """
     runs = listings.select((F.col("loaded_at") + F.expr("INTERVAL 1 HOUR")).alias("as_of")).distinct()
-    lst = M.first_listing_per_load(listings).withColumn(
-        "as_of", F.col("loaded_at") + F.expr("INTERVAL 1 HOUR"))
+    lst = run_calendar_lookup(M.first_listing_per_load(listings), "loaded_at", runs)
+    lst = latest_per_key(lst, ["id", "as_of"], [F.col("loaded_at").desc()])
     lst = lst.select("id", "as_of", F.struct(*M.RAW_LISTING_COLUMNS).alias("L"))
     det_order = [F.col("loaded_at").desc_nulls_first(), *tiebreak_order(details, ["id", "loaded_at"])]
     det = run_calendar_lookup(details, "loaded_at", runs).where(F.col("as_of").isNotNull())
@@ -376,23 +380,6 @@ def refresh_query(spark, folder):
 LISTING_RESULT = StructType([f for f in M.LISTINGS_SCHEMA.fields
                              if f.name not in ("page", "loaded_at", "genre_ids")]
                             + [StructField("genre_ids", ArrayType(LongType()))])
-
-
-def fetch_listing_pages(spark: SparkSession, transport, url: str, max_pages: int = 5,
-                        release_from: str | None = None, release_to: str | None = None) -> DataFrame:
-    """Listing pages 1..max_pages sorted by popularity in a release window; failed pages
-    skipped; list fields stored as JSON text, one load stamp per call."""
-    from quarry.sources.api import scan_paged_api
-    params = {"sort_by": "popularity.desc"}
-    if release_from:
-        params["primary_release_date.gte"] = release_from
-    if release_to:
-        params["primary_release_date.lte"] = release_to
-    rows = scan_paged_api(spark, transport, url, params, max_pages, LISTING_RESULT)
-    rows = rows.withColumn("genre_ids", F.to_json("genre_ids"))
-    return rows.withColumn("loaded_at", F.current_timestamp()).select(*M.LISTINGS_SCHEMA.fieldNames())
-
-
 DETAIL_RESULT = StructType([
     StructField("title", StringType()), StructField("release_date", StringType()),
     StructField("status", StringType()), StructField("runtime", LongType()),
@@ -403,18 +390,70 @@ DETAIL_RESULT = StructType([
 CREDIT_RESULT = StructType([StructField("cast", ArrayType(StructType([
     StructField("id", LongType()), StructField("name", StringType()),
     StructField("character", StringType()), StructField("order", LongType())])))])
+WITH_NULLS = {"ignoreNullFields": "false"}
+
+
+def listing_rows(answers: DataFrame) -> DataFrame:
+    """Raw listing rows of the pages (``page``, ``status_code``, ``body``, ``loaded_at``) that succeeded."""
+    results = F.from_json("body", StructType([StructField("results", ArrayType(LISTING_RESULT))]))["results"]
+    rows = answers.where("status_code = 200").select("page", "loaded_at", F.explode(results).alias("r"))
+    return (rows.select("page", "loaded_at", "r.*").withColumn("genre_ids", F.to_json("genre_ids"))
+                .select(*M.LISTINGS_SCHEMA.fieldNames()))
+
+
+def lookup_rows(answers: DataFrame) -> DataFrame:
+    """Details and cast of each movie, from its latest lookups that gave a usable answer.
+
+    ``answers`` has ``movie_id``, ``endpoint`` (``details`` or ``credits``),
+    ``status_code``, ``body`` and ``fetched_at``.  A movie with only one of the two
+    keeps NULLs for the other; one with neither has no row.
+    """
+    def latest(endpoint: str, schema: StructType, usable: str) -> DataFrame:
+        rows = (answers.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
+                       .select("movie_id", "fetched_at", "body", F.from_json("body", schema).alias("r"))
+                       .where(F.col("r")[usable].isNotNull()))
+        return latest_per_key(rows, ["movie_id"], [F.col("fetched_at").desc(), F.col("body")])
+
+    details = latest("details", DETAIL_RESULT, "title").select(
+        "movie_id", "r.title", "r.release_date", "r.status", "r.runtime", "r.budget", "r.revenue",
+        F.to_json("r.genres", WITH_NULLS).alias("genres"), F.col("fetched_at").alias("details_at"))
+    credits = latest("credits", CREDIT_RESULT, "cast").select(
+        "movie_id", F.to_json("r.cast", WITH_NULLS).alias("cast"), F.col("fetched_at").alias("credits_at"))
+    return details.join(credits, "movie_id", "full")
+
+
+def fetch_listing_pages(ws: Workspace, transport, url: str, max_pages: int = 5,
+                        release_from: str | None = None, release_to: str | None = None) -> DataFrame:
+    """Ask for listing pages 1..max_pages by popularity in a release window, land the answers, parse them."""
+    params = {"sort_by": "popularity.desc"}
+    if release_from:
+        params["primary_release_date.gte"] = release_from
+    if release_to:
+        params["primary_release_date.lte"] = release_to
+    pages = ws.spark.range(1, max_pages + 1).select(F.col("id").cast("int").alias("page"))
+    got = fetch(pages, transport, url, {"page": "page"}, params, max_pages)
+    got = got.select("page", F.col("status").alias("status_code"), "body", F.current_timestamp().alias("loaded_at"))
+    return listing_rows(land_answers(ws, got, "landing/movie_pages"))
+
+
+def fetch_details_and_credits(ws: Workspace, listed: DataFrame, transport, details_url: str,
+                              credits_url: str) -> DataFrame:
+    """Look up details and credits of every listed id on executors; a failed lookup drops only that record."""
+    urls = F.array(*[F.struct(F.lit(name).alias("endpoint"), F.format_string(url, F.col("id")).alias("url"))
+                     for name, url in (("details", details_url), ("credits", credits_url))])
+    asked = listed.select("id").where("id IS NOT NULL").distinct().select(
+        F.col("id").alias("movie_id"), F.explode(urls).alias("ask")).select("movie_id", "ask.*")
+    got = fetch_urls(asked, transport, "url").select(
+        "movie_id", "endpoint", F.col("status").alias("status_code"), "body", F.current_timestamp().alias("fetched_at"))
+    return lookup_rows(land_answers(ws, got, "landing/movie_lookups"))
+
+
+def listing_replay_query(spark, folder):
+    """Raw listing rows of every run, from the recorded page answers."""
+    return listing_rows(scan_table(spark, folder, "movie_api_pages").withColumnRenamed("run_at", "loaded_at"))
 
 
-def fetch_details_and_credits(listed: DataFrame, transport, details_url: str, credits_url: str,
-                              partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Details and credits for every listed id, looked up on executors; a failed
-    lookup drops only that record.  Nested fields become JSON text."""
-    from quarry.sources.api import fetch_by_key
-    ids = listed.select("id")
-    details = fetch_by_key(ids, "id", transport, details_url, DETAIL_RESULT, partitions)
-    details = details.select("id", "title", "release_date", "status", "runtime", "budget", "revenue",
-                             F.to_json("genres").alias("genres"), F.lit(None).cast("string").alias("ext_ref"),
-                             F.current_timestamp().alias("loaded_at"))
-    credits = fetch_by_key(ids, "id", transport, credits_url, CREDIT_RESULT, partitions)
-    credits = credits.select("id", F.to_json("cast").alias("cast"), F.current_timestamp().alias("loaded_at"))
-    return details, credits
+def lookup_replay_query(spark, folder):
+    """Details and cast of every listed movie, from the recorded lookup answers."""
+    listed = _listings(spark, folder).select(F.col("id").alias("movie_id")).distinct()
+    return lookup_rows(scan_table(spark, folder, "movie_api_lookups").join(listed, "movie_id", "left_semi"))

@@ -181,12 +181,10 @@ def fct_weather_daily(stg: DataFrame) -> DataFrame:
 def lookback_window(readings: DataFrame, as_of: dt.date, days_back: int = 1) -> DataFrame:
     """Rows whose reading date lies in [as_of - days_back, as_of - 1 day], as stored."""
     lo = as_of - dt.timedelta(days=days_back)
-    hi = as_of - dt.timedelta(days=1)
     # compare on the timestamp itself so the bounds reach the Parquet scan
-    start = dt.datetime.combine(lo, dt.time())
-    stop = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
-    return readings.where((F.col("time") >= F.lit(start).cast("timestamp_ntz"))
-                          & (F.col("time") < F.lit(stop).cast("timestamp_ntz")))
+    # and write them as text: a Python time would pass through the driver's time zone
+    midnight = lambda day: F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+    return readings.where((F.col("time") >= midnight(lo)) & (F.col("time") < midnight(as_of)))
 
 
 def refetch_audit(readings: DataFrame) -> DataFrame:
@@ -194,13 +192,13 @@ def refetch_audit(readings: DataFrame) -> DataFrame:
     and the longest delay in whole hours from reading to latest fetch."""
     m = F.struct(*[F.col(c) for c in MEASURES])
     per_key = readings.groupBy(*KEY).agg(
-        F.count_distinct("fetched_at").alias("fetches"),
+        (F.min("fetched_at") < F.max("fetched_at")).alias("refetched"),
         F.min_by(m, "fetched_at").alias("first_m"),
         F.max_by(m, "fetched_at").alias("last_m"),
         F.max("fetched_at").alias("last_fetch"))
     per_key = per_key.select(
         "station_id", F.to_date("time").alias("report_date"),
-        (F.col("fetches") >= 2).alias("refetched"),
+        "refetched",
         (~F.col("first_m").eqNullSafe(F.col("last_m"))).alias("corrected"),
         F.timestamp_diff("HOUR", F.col("time"), utc_wall_time("last_fetch")).alias("delay"))
     return per_key.groupBy("station_id", "report_date").agg(

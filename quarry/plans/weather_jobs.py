@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from pyspark.sql.types import StructField, StructType
 
@@ -17,6 +17,7 @@ from quarry.operators.quality import require_rows
 from quarry.plans import weather as W
 from quarry.sinks import Workspace
 from quarry.sources import scan_table
+from quarry.sources.api import fetch, land_answers
 
 RAW = "raw/weather_readings"
 DAILY = "marts/fct_weather_daily"
@@ -28,11 +29,6 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(spark, folder, "weather_readings").select(*W.READING_COLUMNS)
 
 
-def _touched_dates(batch: DataFrame) -> list:
-    """Reading dates a batch touches: a handful of calendar days, never row data."""
-    return [r[0] for r in batch.select(F.to_date("time")).distinct().collect()]
-
-
 # -- persisted raw table -------------------------------------------------------------
 
 def store_raw(ws: Workspace, raw: DataFrame) -> None:
@@ -44,28 +40,39 @@ def read_raw(ws: Workspace) -> DataFrame:
     return ws.read(RAW).select(*W.READING_COLUMNS)
 
 
-def upsert_raw(ws: Workspace, batch: DataFrame) -> bool:
+def upsert_raw(ws: Workspace, batch: DataFrame) -> tuple[DataFrame, list]:
     """Merge a batch of readings (one per key) into the raw table.
 
     Only the date partitions the batch touches are read and rewritten.
-    Returns False, writing nothing, when the batch is empty.
+    Returns the batch as stored and those dates: none if it is empty, and then
+    nothing changes.
     """
-    dates = _touched_dates(batch)
+    batch, facts = ws.keep_batch(batch, RAW, dates=F.collect_set(F.to_date("time")))
+    dates = list(facts["dates"])
     if not dates:
-        return False
+        return batch, dates
     if not ws.exists(RAW):
         store_raw(ws, batch)
-        return True
+        return batch, dates
     stored = ws.read(RAW).where(F.col(W.PARTITION).isin(dates)).select(*W.READING_COLUMNS)
     merged = W.upsert_readings(stored, batch)
     ws.replace_partitions(W.with_partition(merged), RAW, [W.PARTITION])
-    return True
+    return batch, dates
+
 
+def set_aside_responses(ws: Workspace, responses: DataFrame) -> None:
+    """Record the responses dropped for their status or unequal arrays, each once."""
+    rejected = W.rejected_responses(responses)
+    if ws.exists(QUARANTINE):
+        rejected = rejected.join(ws.read(QUARANTINE).select("response_id"), "response_id", "left_anti").select(
+            *rejected.columns)
+    ws.append(rejected, QUARANTINE)
 
-def load_responses(ws: Workspace, responses: DataFrame) -> bool:
-    """Land one batch of API responses: quarantine the bad ones, upsert the readings."""
-    ws.append(W.rejected_responses(responses), QUARANTINE)
-    return upsert_raw(ws, W.response_readings(responses))
+
+def load_responses(ws: Workspace, responses: DataFrame) -> None:
+    """Land one batch of API responses: set the bad ones aside, upsert the readings."""
+    set_aside_responses(ws, responses)
+    upsert_raw(ws, W.response_readings(responses))
 
 
 def rebuild_marts(ws: Workspace) -> DataFrame:
@@ -73,7 +80,7 @@ def rebuild_marts(ws: Workspace) -> DataFrame:
     stg = W.stg_weather(read_raw(ws))
     stg.createOrReplaceTempView("stg_weather")
     ws.overwrite(W.fct_weather(stg), HOURLY)
-    ws.overwrite(W.fct_weather_daily(stg), DAILY, sort_within=["report_date"])
+    ws.overwrite(W.fct_weather_daily(stg), DAILY, sort_by=["report_date"])
     return ws.read(DAILY)
 
 
@@ -101,7 +108,7 @@ def fct_weather_daily_query(spark: SparkSession, folder: str) -> DataFrame:
     """Daily statistics, written as a rebuilt table sorted by report date."""
     ws = Workspace.fresh(spark, "weather-daily")
     ws.overwrite(W.fct_weather_daily(stg_weather_query(spark, folder)), DAILY,
-                 sort_within=["report_date"])
+                 sort_by=["report_date"])
     return ws.read(DAILY)
 
 
@@ -111,7 +118,10 @@ def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def responses_flatten_query(spark: SparkSession, folder: str) -> DataFrame:
-    return W.flatten_responses(scan_table(spark, folder, "weather_responses", W.RESPONSES_SCHEMA))
+    """One row per hour of the usable responses; the others are reported in a table beside."""
+    responses = scan_table(spark, folder, "weather_responses", W.RESPONSES_SCHEMA)
+    set_aside_responses(Workspace.fresh(spark, "weather-responses"), responses)
+    return W.flatten_responses(responses)
 
 
 def rejected_responses_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +150,7 @@ def lookback_query(spark: SparkSession, folder: str, as_of: dt.date = dt.date(20
 
 
 def refetch_audit_query(spark: SparkSession, folder: str) -> DataFrame:
-    return W.refetch_audit(W.prepare_readings(_readings(spark, folder)))
+    return W.refetch_audit(_readings(spark, folder))
 
 
 def unknown_station_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,31 +165,31 @@ def daily_by_location_query(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- incremental daily table -------------------------------------------------------------
 
-def refresh_daily_for(ws: Workspace, batch: DataFrame) -> None:
-    """Recompute daily rows only for the station-days the batch touches.
+def refresh_daily_for(ws: Workspace, batch: DataFrame, dates: list) -> None:
+    """Recompute daily rows only for the station-days the batch touches, all on ``dates``.
 
-    Touched date partitions of the daily table are rewritten: untouched
-    station-days are copied, touched ones recomputed from the raw table.
-    A station-day left with no temperature is stored as a row with NULL
-    statistics, so its partition can be rewritten without deleting files;
-    ``read_daily`` leaves those rows out.
+    Those date partitions of the daily table are rewritten: untouched
+    station-days are copied, touched ones recomputed from the raw table, and one
+    left with no temperature goes.  A date left with no row at all keeps a row of
+    NULLs, as an overwrite can't empty a partition; ``read_daily`` skips it.
     """
-    dates = _touched_dates(batch)
-    if not dates:
-        return
-    touched = batch.select("station_id", F.to_date("time").alias("report_date")).distinct()
+    touched = batch.select("station_id", F.to_date("time").alias("report_date"))
     raw = (ws.read(RAW).where(F.col(W.PARTITION).isin(dates))
              .withColumnRenamed(W.PARTITION, "report_date")
              .join(touched, ["station_id", "report_date"], "left_semi")
              .select(*W.READING_COLUMNS))
-    fresh = W.fct_weather_daily(W.stg_weather(raw))
-    recomputed = touched.join(fresh, ["station_id", "report_date"], "left").select(*W.DAILY_COLUMNS)
+    daily = W.fct_weather_daily(W.stg_weather(raw)).select(*W.DAILY_COLUMNS)
     if ws.exists(DAILY):
         kept = (ws.read(DAILY).where(F.col("report_date").isin(dates))
-                  .join(touched, ["station_id", "report_date"], "left_anti")
-                  .select(*W.DAILY_COLUMNS))
-        recomputed = kept.unionByName(recomputed)
-    ws.replace_partitions(recomputed.sortWithinPartitions("report_date"), DAILY, ["report_date"])
+                  .join(touched, ["station_id", "report_date"], "left_anti"))
+        daily = daily.unionByName(kept.where("min_temp IS NOT NULL").select(*W.DAILY_COLUMNS))
+    written = Observation()
+    ws.replace_partitions(daily.observe(written, F.collect_set("report_date").alias("dates")), DAILY, ["report_date"])
+    emptied = set(dates) - set(written.get["dates"])
+    if emptied:
+        markers = ws.spark.createDataFrame([(d,) for d in emptied], "report_date date").select(
+            *[F.col(c) if c == "report_date" else F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in W.DAILY_COLUMNS])
+        ws.replace_partitions(markers, DAILY, ["report_date"])
 
 
 def read_daily(ws: Workspace) -> DataFrame:
@@ -208,9 +218,9 @@ def run_daily_increment(ws: Workspace, fetched: DataFrame) -> None:
     Replaying a run changes nothing: the upsert keeps the same latest rows
     and the touched station-days recompute to the same values.
     """
-    batch = W.latest_readings(fetched)
-    if upsert_raw(ws, batch):
-        refresh_daily_for(ws, batch)
+    batch, dates = upsert_raw(ws, W.latest_readings(fetched))
+    if dates:
+        refresh_daily_for(ws, batch, dates)
 
 
 # -- API extraction --------------------------------------------------------------------------
@@ -218,24 +228,35 @@ def run_daily_increment(ws: Workspace, fetched: DataFrame) -> None:
 FORECAST_FIELDS = "temperature_2m,relative_humidity_2m,wind_speed_10m"
 
 
-def fetch_station_readings(stations: DataFrame, transport, url: str, start: dt.date,
-                           end: dt.date, partitions: int | None = None) -> DataFrame:
-    """One API request per station for [start, end]; responses landed and flattened.
+def fetch_station_readings(ws: Workspace, stations: DataFrame, transport, url: str, start: dt.date,
+                           end: dt.date) -> DataFrame:
+    """One API request per station for [start, end]; the answers are landed, then flattened.
 
-    Each response body ``{"hourly": {...parallel arrays...}}`` is tagged with
-    its station; failed requests and malformed bodies give no rows.
+    An answer's body is ``{"hourly": {...parallel arrays...}}``.  Stations without
+    coordinates are not asked for; failed requests and malformed bodies give no rows.
     """
-    from quarry.sources.api import fetch
-
-    reqs = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "station_id", "lat", "lon",
+    asked = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        F.monotonically_increasing_id().alias("response_id"), "station_id", "lat", "lon",
         F.lit(start.isoformat()).alias("start_date"), F.lit(end.isoformat()).alias("end_date"))
-    got = fetch(reqs, transport, url,
-                {"latitude": "lat", "longitude": "lon", "start_date": "start_date",
-                 "end_date": "end_date"}, {"hourly": FORECAST_FIELDS}, partitions)
-    hourly = W.RESPONSES_SCHEMA["hourly"].dataType
-    body = F.from_json("body", StructType([StructField("hourly", hourly)]))
-    landed = got.select(F.monotonically_increasing_id().alias("response_id"), "station_id",
-                        F.col("status").cast("int").alias("status_code"),
-                        F.current_timestamp().alias("fetched_at"), body["hourly"].alias("hourly"))
-    return W.flatten_responses(landed).drop("response_id")
+    got = land_answers(ws, fetch(asked, transport, url, {
+        "latitude": "lat", "longitude": "lon", "start_date": "start_date", "end_date": "end_date"},
+        {"hourly": FORECAST_FIELDS}).withColumn("fetched_at", F.current_timestamp()), "landing/weather_answers")
+    body = F.from_json("body", StructType([StructField("hourly", W.RESPONSES_SCHEMA["hourly"].dataType)]))
+    return station_readings(got.select(
+        "response_id", "station_id", F.to_date("start_date").alias("start_date"), F.to_date("end_date").alias("end_date"),
+        F.col("status").alias("status_code"), "fetched_at", body["hourly"].alias("hourly")), start, end)
+
+
+def station_readings(answers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Current reading per station and hour within [start, end], from answers in the landed shape."""
+    rows = W.response_readings(answers)
+    day = F.to_date("time")
+    return W.latest_readings(rows.where((day >= F.lit(start)) & (day <= F.lit(end))).select(*W.READING_COLUMNS))
+
+
+def station_replay_query(spark: SparkSession, folder: str, start: dt.date = dt.date(2026, 1, 1),
+                         end: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """Readings of every station with coordinates, from the recorded API answers."""
+    stations = scan_table(spark, folder, "weather_stations").where("lat IS NOT NULL AND lon IS NOT NULL")
+    answers = scan_table(spark, folder, "weather_responses", W.RESPONSES_SCHEMA)
+    return station_readings(answers.join(stations.select("station_id"), "station_id", "left_semi"), start, end)

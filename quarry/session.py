@@ -42,13 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
-    if not path and spark.sparkContext.master.startswith("local"):
-        # a single-machine session has no shared folder: use a fresh local one
-        import tempfile
-        path = tempfile.mkdtemp(prefix="quarry-")
-        spark.sparkContext.setCheckpointDir(path)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running a job that keeps state")
+        # the warehouse is the other folder that a cluster shares
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -1,5 +1,5 @@
 """Table storage for the warehouse jobs."""
 
-from quarry.sinks.tables import Workspace, hash_bucket
+from quarry.sinks.tables import Workspace, hash_bucket, instant
 
-__all__ = ["Workspace", "hash_bucket"]
+__all__ = ["Workspace", "hash_bucket", "instant"]

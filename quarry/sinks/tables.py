@@ -1,22 +1,21 @@
 """Parquet tables kept in a workspace folder below the cluster's shared folder.
 
-Plain Parquet has no MERGE, and Spark refuses to overwrite a path it is
-reading, so keyed writes go in two steps: the rows of the touched
-partitions are written to a staging folder, then copied over the table
-with dynamic partition overwrite.  Tables are partitioned on a function of
-their key (a reading's date, a hash bucket), so a row never changes
-partition and a run rewrites only the partitions it touches.  This assumes
-one writer per table; a crash between the two steps leaves the previous
-partition contents in place and the staging folder to be rewritten.
+Plain Parquet has no MERGE, so keyed writes rewrite the touched partitions
+with one dynamic partition overwrite.  It may read the table itself: Spark
+swaps the partitions only when the job commits.  Tables are partitioned on a
+function of their key (a reading's date, a hash bucket), so a row never changes
+partition and a run rewrites only the partitions it touches.  This assumes one
+writer per table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quarry.session import shared_folder
 
@@ -26,12 +25,22 @@ def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def instant(micros: int | None) -> dt.datetime | None:
+    """A UTC time from microseconds since 1970, whatever the driver's time zone."""
+    return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
+
+
 class Workspace:
     """A folder of named Parquet tables, plus their high-water marks."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # schemas of tables written or read here, so that no job infers them again
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "Workspace":
@@ -57,16 +66,14 @@ class Workspace:
         fs.mkdirs(p)
         return self.path(name)
 
-    def _remove_own(self, path: str) -> None:
-        # only ever called on staging folders this object created in this run
-        p, fs = self._fs(path)
-        fs.delete(p, True)
-
     # -- reads -------------------------------------------------------------------
     def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """The table, or an empty frame of ``schema`` (None without one) if missing."""
         if self.exists(table):
-            return self.spark.read.parquet(self.path(table))
+            known = self._schemas.get(table)
+            df = (self.spark.read.schema(known) if known else self.spark.read).parquet(self.path(table))
+            self._schemas[table] = df.schema
+            return df
         if schema is not None:
             return self.spark.createDataFrame([], schema)
         return None
@@ -83,11 +90,15 @@ class Workspace:
         return df.hint("rebalance", *partition_by) if partition_by else df
 
     def overwrite(self, df: DataFrame, table: str, partition_by: Sequence[str] = (),
-                  sort_within: Sequence[str] = ()) -> None:
+                  sort_by: Sequence[str] = ()) -> None:
         """Rebuild the whole table."""
         df = self._cluster(df, partition_by)
-        if sort_within:
-            df = df.sortWithinPartitions(*sort_within)
+        if sort_by:
+            # range partitions in order: the files are sorted and so is the table
+            df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+        self._schemas[table] = StructType(
+            [StructField(f.name, f.dataType) for f in df.schema if f.name not in partition_by]
+            + [StructField(c, df.schema[c].dataType) for c in partition_by])
         w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -102,30 +113,43 @@ class Workspace:
     def replace_partitions(self, df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
         """Replace exactly the partitions present in ``df``; others stay untouched.
 
-        ``df`` may read the table itself: it is materialised to a staging
-        folder first, which also cuts its lineage.
+        ``df`` may read the table itself.
         """
         if not self.exists(table):
             self.overwrite(df, table, partition_by)
             return
-        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        self._cluster(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (staged.select(*df.columns).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .partitionBy(*partition_by).parquet(self.path(table)))
-        self._remove_own(staging)
+        (self._cluster(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*partition_by).parquet(self.path(table)))
+
+    def keep_batch(self, df: DataFrame, table: str, **facts: Column) -> tuple[DataFrame, dict]:
+        """Write a run's batch for ``table`` once; return it as stored, with aggregates taken on the way.
+
+        The stored batch stands until the next one for the same table.
+        """
+        seen = Observation(f"batch {uuid.uuid4().hex}")
+        self.overwrite(df.observe(seen, *[c.alias(name) for name, c in facts.items()]), f"_batches/{table}")
+        return self.read(f"_batches/{table}"), seen.get
 
     # -- marks ---------------------------------------------------------------------
-    def read_mark(self, target: str):
-        """The stored high-water mark of ``target``, or None before its first run."""
-        name = f"_marks/{target}"
-        if not self.exists(name):
+    def read_mark(self, target: str) -> dt.datetime | None:
+        """The stored high-water mark of ``target`` in UTC, or None before its first run."""
+        if not self.exists(f"_marks/{target}"):
             return None
-        row = self.spark.read.parquet(self.path(name)).first()
-        return None if row is None else row["mark"]
-
-    def write_mark(self, target: str, mark_df: DataFrame) -> None:
-        """Store a one-row frame with a ``mark`` column as the target's mark."""
-        mark_df.select("mark").coalesce(1).write.mode("overwrite").parquet(
-            self.path(f"_marks/{target}"))
+        p, fs = self._fs(self.path(f"_marks/{target}"))
+        stream = fs.open(p)
+        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return instant(int(text))
+
+    def write_mark(self, target: str, mark: dt.datetime) -> None:
+        """Store the mark in a small file that replaces the last one in a single step."""
+        p, fs = self._fs(self.path(f"_marks/{target}"))
+        fresh, _ = self._fs(f"{self.path(f'_marks/{target}')}-{uuid.uuid4().hex[:12]}")
+        out = fs.create(fresh)
+        out.write(bytearray(str((mark - EPOCH) // dt.timedelta(microseconds=1)).encode()))
+        out.close()
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        rename = getattr(hadoop, "Options$Rename")
+        how = self.spark.sparkContext._gateway.new_array(rename, 1)
+        how[0] = rename.OVERWRITE
+        hadoop.FileContext.getFileContext(fs.getUri(), self.spark._jsc.hadoopConfiguration()).rename(fresh, p, how)

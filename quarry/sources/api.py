@@ -3,21 +3,16 @@
 Requests are rows of a DataFrame (pages, ids, stations); ``mapInPandas``
 calls the transport for each request on the executors, so the work splits
 across partitions and the API's rate limit can be shared by choosing the
-partition count.  Response bodies are landed as text first and parsed with
-``from_json`` and a declared schema, so recomputing a frame never parses in
-Python.  Tasks may be retried: requests must be idempotent GETs, and every
+partition count.  Answers are landed as text (``land_answers``) and parsed from
+there with ``from_json`` and a declared schema.  Tasks may be retried: requests must be idempotent GETs, and every
 call has a timeout.  A failed request drops only its own record.
 
-The transport is an argument: ``HttpTransport`` calls the network,
-``FileTransport`` serves recorded responses from a folder (for tests and
-replays).  Both are plain picklable objects shipped to the executors.
+The transport is an argument, any function of an address and parameters that
+executors can unpickle; ``HttpTransport`` calls the network.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
 import time
 import urllib.error
 import urllib.parse
@@ -28,8 +23,10 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from quarry.sinks import Workspace
 
 # Executors may not have this package installed: ship this module's code (the
 # request loop and the transports) by value with each task.
@@ -38,12 +35,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RESPONSE_COLUMNS = "status int, body string"
 
 
-def request_key(url: str, params: Mapping[str, object]) -> str:
-    """A stable file name for a GET request (URL plus sorted parameters)."""
-    text = url + "?" + urllib.parse.urlencode(sorted((k, str(v)) for k, v in params.items()))
-    return hashlib.sha1(text.encode()).hexdigest()
-
-
 class HttpTransport:
     """GET over HTTP with a timeout and an optional pause after each call."""
 
@@ -66,26 +57,6 @@ class HttpTransport:
         return status, body
 
 
-class FileTransport:
-    """Serves recorded responses: ``{folder}/{request_key}.json``; missing files are 404."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self, url: str, params: Mapping[str, object]) -> tuple[int, str]:
-        path = os.path.join(self.folder, request_key(url, params) + ".json")
-        if not os.path.exists(path):
-            return 404, ""
-        with open(path, encoding="utf-8") as fh:
-            return 200, fh.read()
-
-    def record(self, url: str, params: Mapping[str, object], body: str) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        with open(os.path.join(self.folder, request_key(url, params) + ".json"), "w",
-                  encoding="utf-8") as fh:
-            fh.write(body)
-
-
 def fetch(requests: DataFrame, transport, url: str, param_cols: Mapping[str, str],
           fixed: Mapping[str, object] | None = None, partitions: int | None = None) -> DataFrame:
     """Call ``url`` once per request row; adds ``status`` and ``body`` columns.
@@ -112,48 +83,15 @@ def fetch(requests: DataFrame, transport, url: str, param_cols: Mapping[str, str
     return reqs.mapInPandas(call, schema).select(*cols, "status", "body")
 
 
-def scan_paged_api(spark: SparkSession, transport, url: str, params: Mapping[str, object],
-                   max_pages: int, result_schema: StructType, partitions: int | None = None) -> DataFrame:
-    """Pages 1..max_pages of a listing endpoint, flattened from ``results``.
-
-    Pages that fail (status other than 200) are skipped.  Each result row
-    carries its ``page``.
-    """
-    pages = spark.range(1, max_pages + 1).select(F.col("id").cast("int").alias("page"))
-    got = fetch(pages, transport, url, {"page": "page"}, params, partitions or min(max_pages, 64))
-    wrapper = StructType([StructField("results", ArrayType(result_schema))])
-    parsed = got.where(F.col("status") == 200).select(
-        "page", F.explode(F.from_json("body", wrapper)["results"]).alias("r"))
-    return parsed.select("r.*", "page")
+def fetch_urls(requests: DataFrame, transport, url_col: str, partitions: int | None = None) -> DataFrame:
+    """GET the address in ``url_col`` of every request row; adds ``status`` and ``body``."""
+    return fetch(requests, lambda _, params: transport(params["url"], {}), "", {"url": url_col}, partitions=partitions)
 
 
-def fetch_by_key(keys: DataFrame, key_col: str, transport, url_template: str,
-                 result_schema: StructType, partitions: int | None = None) -> DataFrame:
-    """One lookup per distinct key (``url_template`` formatted with the key).
+def land_answers(ws: Workspace, answers: DataFrame, table: str) -> DataFrame:
+    """Store the answers as they came, before anything parses them, and read them back.
 
-    A failed lookup (status other than 200 or an unparsable body) drops
-    only that key's record.
+    Later steps read the stored rows, so no action calls the API again.
     """
-    distinct = keys.select(key_col).where(F.col(key_col).isNotNull()).distinct()
-    distinct = distinct.withColumn("__url", F.format_string(url_template, F.col(key_col)))
-    got = _fetch_per_url(distinct, transport, partitions)
-    parsed = got.where(F.col("status") == 200).withColumn("r", F.from_json("body", result_schema))
-    return parsed.where(F.col("r").isNotNull()).select(key_col, "r.*")
-
-
-def _fetch_per_url(requests: DataFrame, transport, partitions: int | None) -> DataFrame:
-    cols = list(requests.columns)
-    reqs = requests.repartition(partitions) if partitions else requests
-
-    def call(batches):
-        for pdf in batches:
-            res = [transport(u, {}) for u in pdf["__url"]]
-            yield pdf.assign(status=pd.Series([r[0] for r in res], dtype="int32"),
-                             body=[r[1] for r in res])
-
-    schema = StructType([*requests.schema.fields, *StructType.fromDDL(RESPONSE_COLUMNS).fields])
-    return reqs.mapInPandas(call, schema).select(*cols, "status", "body")
-
-
-def to_json_body(obj) -> str:
-    return json.dumps(obj, ensure_ascii=False)
+    ws.append(answers, table)
+    return ws.read(table)

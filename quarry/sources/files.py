@@ -19,11 +19,13 @@ def scan_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType, time_zone: str = "UTC") -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType, time_zone: str = "UTC",
+             multi_line: bool = False) -> DataFrame:
     """Read a CSV export with a header row and a declared schema.
 
     An empty field is NULL; surrounding spaces and tabs inside values are
-    kept (Spark trims them by default); multi-line quoted values are allowed.
+    kept (Spark trims them by default).  Set ``multi_line`` for quoted values with
+    line breaks; each file is then read by a single task.
     Timestamps are 'YYYY-MM-DD HH:MM:SS' with up to six fractional digits;
     instants without an offset are read in ``time_zone``.
     """
@@ -31,7 +33,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, time_zone: str
             .option("timeZone", time_zone)
             .option("header", True)
             .option("mode", "FAILFAST")
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -5,22 +5,10 @@ from quarry.sources import scan_table
 from conftest import duck_rows, rows
 
 
-def python_title(name):
-    out, prev_letter = [], False
-    for ch in name:
-        if ch.isalpha():
-            out.append(("Ss" if ch == "ß" else ch.upper()) if not prev_letter else ch.lower())
-            prev_letter = True
-        else:
-            out.append(ch)
-            prev_letter = False
-    return "".join(out)
-
-
 def test_active_contacts_against_plain_python(spark, small):
     raw = scan_table(spark, small, "contact_records").collect()
     expected = sorted(
-        (r["user_id"], python_title(r["name"].strip()), None if r["email"] is None else
+        (r["user_id"], r["name"].strip().title(), None if r["email"] is None else
          r["email"].strip().lower(), r["status"])
         for r in raw if r["status"] == "active")
     got = sorted(tuple(r) for r in contacts.active_contacts_query(spark, small).collect())

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import cast_columns, stamp_batch
 from quarry.functions import (clean_text, normalize_email, roi_percentage, round_half_up,
                               starts_with_digit, surrogate_key, timestamp_text, title_case)
 
@@ -53,3 +54,9 @@ def test_starts_with_digit(spark):
     df = spark.createDataFrame([("123",), ("9X",), ("X9",), (" 1",), ("",), (None,)], "v string")
     assert [r[0] for r in df.select(starts_with_digit("v")).collect()] == \
         [True, True, False, False, False, False]
+
+
+def test_casts_and_batch_stamps(spark):
+    df = spark.createDataFrame([("1",), ("x",)], "a string")
+    got = stamp_batch(cast_columns(df, {"a": "int"}, strict=False), batch=7)
+    assert [tuple(r) for r in got.collect()] == [(1, 7), (None, 7)]

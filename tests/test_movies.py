@@ -76,3 +76,12 @@ def test_replayed_history_equals_a_snapshot_per_run(spark, small):
         history = scd2_merge(history, current, ["movie_id"], M.SNAPSHOT_CHECKS, as_of,
                              names=M.SNAPSHOT_META).checkpoint()
     assert rows(J.movie_history(listings, details)) == rows(history)
+
+
+def test_loads_close_together_are_seen_by_one_run(spark, small):
+    """Two listing loads half an hour apart both lie before the first run after them."""
+    first = J._listings(spark, small).where("id IS NOT NULL").orderBy("loaded_at", "id").limit(1)
+    later = first.withColumn("loaded_at", F.expr("loaded_at + INTERVAL 30 MINUTES")).withColumn("popularity", F.col("popularity") + 1)
+    details = J._details(spark, small).limit(0)
+    history = J.movie_history(first.unionByName(later), details).collect()
+    assert len(history) == 1 and history[0].popularity == later.first().popularity

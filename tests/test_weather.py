@@ -90,3 +90,13 @@ def test_daily_increments_equal_full_rebuild(spark, small):
     rest = readings.where(J.utc_date("fetched_at") > F.lit(days[3]))
     J.run_daily_increment(ws, rest)
     assert rows(J.read_daily(ws)) == duck_rows(small, S.DAILY_STATS_SQL)
+
+
+def test_correction_from_nan_to_null_counts(spark):
+    rows = [("A", "2026-01-01 01:00:00", x, "2026-01-02 0%d:00:00" % i) for i, x in enumerate((float("nan"), None))]
+    rows += [("A", "2026-01-01 02:00:00", float("nan"), "2026-01-02 0%d:00:00" % i) for i in range(2)]
+    df = spark.createDataFrame(rows, "station_id string, time string, temperature_2m double, fetched_at string").selectExpr(
+        "station_id", "cast(time AS timestamp_ntz) AS time", "temperature_2m", "1L AS relative_humidity_2m",
+        "1D AS wind_speed_10m", "cast(fetched_at AS timestamp) AS fetched_at")
+    got = W.refetch_audit(df).first()
+    assert (got.readings, got.refetched, got.corrected) == (2, 2, 1)
