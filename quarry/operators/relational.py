@@ -11,7 +11,6 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from quarry.functions._util import as_col
 
 
 # -- projections --------------------------------------------------------------

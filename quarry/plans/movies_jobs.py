@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quarry.functions import latest_of, utc_date
@@ -280,7 +280,7 @@ def run_calendar_lookup(events: DataFrame, time_col: str, runs: DataFrame) -> Da
     the next run after the day) is bounded by the number of days, not by
     the data, and is broadcast.
     """
-    day = lambda c: utc_date(c)
+    day = lambda c: utc_date(c)
     cal = runs.select(day("as_of").alias("day"), "as_of")
     per_day = cal.groupBy("day").agg(F.array_sort(F.collect_list("as_of")).alias("times"))
     span = events.select(day(time_col).alias("d")).agg(F.min("d").alias("lo")).crossJoin(

@@ -155,7 +155,7 @@ def _allowed(grade: Column, source: Column, dest: Column) -> Column:
 
 def grade_routing_issues(stg: DataFrame) -> DataFrame:
     """Items graded better than they arrived, or routed where their grade does not allow."""
-    rank = lambda c: F.array_position(F.array(*[F.lit(g) for g in GRADES]), c)
+    rank = lambda c: F.array_position(F.array(*[F.lit(g) for g in GRADES]), c)
     improved = (F.col("source_quality").isNotNull() & F.col("destination_quality").isNotNull()
                 & (rank(F.col("destination_quality")) > 0) & (rank(F.col("source_quality")) > 0)
                 & (rank(F.col("destination_quality")) < rank(F.col("source_quality"))))

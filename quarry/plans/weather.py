@@ -183,7 +183,7 @@ def lookback_window(readings: DataFrame, as_of: dt.date, days_back: int = 1) ->
     lo = as_of - dt.timedelta(days=days_back)
     # compare on the timestamp itself so the bounds reach the Parquet scan
     # and write them as text: a Python time would pass through the driver's time zone
-    midnight = lambda day: F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+    midnight = lambda day: F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
     return readings.where((F.col("time") >= midnight(lo)) & (F.col("time") < midnight(as_of)))
 
 

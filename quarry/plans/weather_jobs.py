@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quarry.functions import utc_date
-from quarry.operators.quality import require_rows
 from quarry.plans import weather as W
 from quarry.sinks import Workspace
 from quarry.sources import scan_table
