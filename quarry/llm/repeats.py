@@ -1,6 +1,6 @@
 """Removal of long strings that an earlier document already holds.
 
-Any string of 50 bytes holds an anchor: the 16 bytes with the smallest hash in
+Any string of 50 bytes holds an anchor: the 24 bytes with the smallest hash in
 it.  Equal strings have equal anchors, so only the surroundings of anchors that
 occur in several documents can repeat.  Equal surroundings are merged, and each
 task sorts the suffixes of its share into an array with common-prefix lengths.
@@ -11,6 +11,7 @@ repeat that can't be extended to the left or right, with all its places.
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,15 +19,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from xxhash import xxh3_64_intdigest
 
 from quarry.sinks import Workspace
 from quarry.sources import scan_table
 
-GRAM = 16
+GRAM = 24
 BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     return tuple(np.concatenate(([np.uint64(1)], np.cumprod(np.full(size - 1, b, np.uint64))))
@@ -57,97 +59,158 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[starts].view(np.int64), starts
 
 
-def _common(a: bytes, b: bytes) -> int:
-    """Length of the common prefix."""
-    low, high = 0, min(len(a), len(b))
-    if a[:high] == b[:high]:
-        return high
-    while low < high - 1:
-        middle = (low + high) // 2
-        low, high = (middle, high) if a[:middle] == b[:middle] else (low, middle)
-    return low
-
-
 def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Length and places (text, start) of every maximal repeat of at least ``length`` bytes."""
-    suffixes = sorted((text[j:], i, j) for i, text in enumerate(texts) for j in range(len(text) - length + 1))
-    places = [(i, j) for _, i, j in suffixes]
+    """Length and places (text, start) of every maximal repeat of at least ``length`` bytes.
+
+    Every suffix takes as much memory as the longest text, so the texts should be short.
+    """
+    sizes = np.array([len(t) for t in texts])
+    counts, longest = np.maximum(0, sizes - length + 1), int(sizes.max(initial=1))
+    letters = np.frombuffer(b"".join(t.ljust(2 * longest, b"\0") for t in texts), np.uint8).reshape(-1, 2 * longest)
+    text = np.repeat(np.arange(len(texts)), counts)
+    start = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    suffixes = np.lib.stride_tricks.sliding_window_view(letters, longest, axis=1)[text, start]
+    order = np.lexsort((sizes[text] - start, suffixes.view(f"S{longest}").ravel()))
+    text, start, suffixes = text[order], start[order], suffixes[order]
+    # common prefixes of neighbours, within both suffixes
+    differ, left_over = suffixes[1:] != suffixes[:-1], sizes[text] - start
+    prefix = np.where(differ.any(axis=1), differ.argmax(axis=1), longest)
+    prefix = np.minimum(prefix, np.minimum(left_over[1:], left_over[:-1]))
+    prefix = np.concatenate(([0], np.where(prefix < length, 0, prefix), [0]))
     # a text's start differs from anything to the left of the others
-    before = [texts[i][j - 1] if j else -1 - i for i, j in places]
-    prefix = [_common(a[0], b[0]) if a[0][:length] == b[0][:length] else 0 for a, b in zip(suffixes, suffixes[1:])]
-    del suffixes
+    before = np.where(start > 0, letters[text, start - 1], -1 - text).tolist()
     # an open interval: common prefix, first suffix, the byte to the left (None once they differ)
     stack: list[list] = []
-    for k, common in enumerate([*prefix, 0]):
+    inside = np.flatnonzero(prefix[1:] + prefix[:-1])
+    for k, common in zip(inside.tolist(), prefix[inside + 1].tolist(), strict=True):
         first, left = k, before[k]
         while stack and stack[-1][0] > common:
             size, first, byte = stack.pop()
             left = left if left == byte else None
             if left is None:
-                yield size, places[first:k + 1]
+                yield size, list(zip(text[first:k + 1].tolist(), start[first:k + 1].tolist(), strict=True))
         if common and (not stack or stack[-1][0] < common):
             stack.append([common, first, left])
         elif stack and stack[-1][2] != left:
             stack[-1][2] = None
 
 
-def find_repeats(docs: DataFrame, length: int = 50, ws: Workspace | None = None, task_texts: int = 4000) -> DataFrame:
+def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:
+    """The same bytes as ranges that neither overlap nor touch."""
+    out: list[list[int]] = []
+    for first, past in sorted(ranges):
+        if out and first <= out[-1][1]:
+            out[-1][1] = max(past, out[-1][1])
+        else:
+            out.append([first, past])
+    return out
+
+
+def _shared_anchors(blocks: DataFrame, length: int, shares: int) -> DataFrame:
+    """``block`` and ``keys``: the anchors of each block of texts that occur in several texts.
+
+    Anchors travel as packed 32-bit remainders.  A share holds a few million, so
+    one in a thousand looks shared by chance; that costs work, but changes no result.
+    """
+    def mark(table: pa.Table) -> pa.Table:
+        found = [np.unique(anchors(t.as_py(), length)[0]) for t in table["text"]]
+        values, counts = np.unique(np.concatenate(found), return_counts=True)
+        # twice what several texts of this block hold
+        keys = np.sort(anchor_keys(np.repeat(values, np.minimum(counts, 2)), shares))
+        share, first = np.unique(keys >> np.uint64(32), return_index=True)
+        packed = [part.astype(np.uint32).tobytes() for part in np.split(keys, first[1:])] if len(keys) else []
+        return pa.table({"block": pa.repeat(table["block"][0], len(share)), "share": share.astype(np.int64),
+                         "anchors": pa.array(packed, pa.binary())})
+
+    def compare(table: pa.Table) -> pa.Table:
+        rows = [np.frombuffer(row.as_py(), np.uint32) for row in table["anchors"]]
+        values, counts = np.unique(np.concatenate(rows), return_counts=True)
+        shared, share = values[counts > 1], np.uint64(table["share"][0].as_py() << 32)
+        keys = [(np.intersect1d(row, shared) + share).tobytes() for row in rows]
+        return pa.table({"block": table["block"], "keys": pa.array(keys, pa.binary())})
+
+    return blocks.groupBy("block").applyInArrow(mark, "block long, share long, anchors binary").groupBy("share").applyInArrow(
+        compare, "block long, keys binary")
+
+
+def anchor_keys(hashes: np.ndarray, shares: int) -> np.ndarray:
+    """Share of each anchor in the upper half, a remainder of its hash in the lower."""
+    hashes = hashes.view(np.uint64)
+    return (hashes % np.uint64(shares) << np.uint64(32)) + (hashes // np.uint64(shares) & np.uint64(0xFFFFFFFF))
+
+
+def find_repeats(docs: DataFrame, length: int = 50, ws: Workspace | None = None, block_bytes: int = 1 << 24,
+                 task_texts: int = 8000) -> DataFrame:
     """``doc_id``, ``first``, ``past``: byte ranges that an earlier document holds as well.
 
-    Ranges may overlap.  ``task_texts`` is the mean number of distinct anchor
-    surroundings whose suffixes one task sorts at a time.
+    Ranges may overlap.  Texts are read in blocks of about ``block_bytes``;
+    ``task_texts`` is the mean number of anchor surroundings whose suffixes one
+    task sorts at a time.
     """
     ws = ws or Workspace.fresh(docs.sparkSession, "repeats")
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(*batch.columns, strict=True):
-                hashes, starts = anchors(text.as_py(), length)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.repeat(doc_id, len(starts)), pa.array(starts)],
-                                                 ["anchor", "doc_id", "start"])
-
-    marked = texts.mapInArrow(mark, "anchor long, doc_id long, start long")
-    shared = marked.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    starts = marked.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "anchor")).alias("anchors"))
-
-    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, found in zip(*batch.columns, strict=True):
-                body, found = text.as_py(), found.values
-                at = found.field("start").to_numpy()
-                first = np.maximum(0, at - (length - GRAM))
-                yield pa.RecordBatch.from_arrays(
-                    [found.field("anchor"), pa.repeat(doc_id, len(at)), pa.array(first),
-                     pa.array([body[a:b] for a, b in zip(first.tolist(), (at + length).tolist(), strict=True)], pa.binary())],
-                    ["anchor", "doc_id", "start", "around"])
-
-    ws.overwrite(texts.join(starts, "doc_id").mapInArrow(surround, "anchor long, doc_id long, start long, around binary"),
-                 "surroundings")
-    around = ws.read("surroundings")
-    ws.overwrite(around.groupBy("anchor", "around").agg(F.min("doc_id").alias("least")), "distinct")
-    distinct = ws.read("distinct")
-    shares = max(1, math.ceil(distinct.count() / task_texts))
+    shares = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(shares)))
+
+    def surround(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        known = np.frombuffer(b"".join(shared["keys"].to_pylist()), np.uint64)
+        ids = texts["doc_id"].to_numpy()
+        found = []
+        for row in np.argsort(ids, kind="stable").tolist():
+            hashes, starts = anchors(texts["text"][row].as_py(), length)
+            found.append((row, hashes, starts))
+        held = np.isin(anchor_keys(np.concatenate([h for _, h, _ in found] or [np.zeros(0, np.int64)]), shares), known)
+        seen: dict[tuple[int, int], int] = {}
+        rows, latest, at = [], [], 0
+        for row, hashes, starts in found:
+            mine, at = held[at:at + len(hashes)], at + len(hashes)
+            if not mine.any():
+                continue
+            text, doc_id = texts["text"][row].as_py(), int(ids[row])
+            for anchor, start in zip(hashes[mine].tolist(), starts[mine].tolist(), strict=True):
+                first = max(0, start - length + GRAM)
+                around = text[first:start + length]
+                key = (anchor, xxh3_64_intdigest(around) - (1 << 63))
+                fresh = seen.setdefault(key, len(rows)) == len(rows)
+                rows.append((*key, doc_id, first, around if fresh else None))
+                latest.append(doc_id)
+                latest[seen[key]] = doc_id
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        kinds = [pa.int64()] * 4 + [pa.binary()]
+        return pa.table([*map(pa.array, columns, kinds), pa.array(latest, pa.int64())],
+                        ["anchor", "piece", "doc_id", "start", "around", "latest"])
+
+    # the first row of a piece in its block, that of the earliest document, carries the text
+    ws.overwrite(blocks.groupBy("block").cogroup(_shared_anchors(blocks, length, shares).groupBy("block")).applyInArrow(
+        surround, "anchor long, piece long, doc_id long, start long, around binary, latest long"), "surroundings")
+    places = ws.read("surroundings")
+    pieces = places.where("around IS NOT NULL").select("anchor", "piece", "doc_id", "latest", "around")
+    tasks = max(1, math.ceil(pieces.count() / task_texts))
 
     def scan(table: pa.Table) -> pa.Table:
-        texts, least = table["around"].to_pylist(), table["least"].to_pylist()
-        rows = set()
-        for size, places in maximal_repeats(texts, length):
-            earliest = min(least[i] for i, _ in places)
-            rows.update((i, j, j + size, earliest) for i, j in places)
-        # a text that several documents share repeats as a whole
-        rows.update((i, 0, len(t), least[i]) for i, t in enumerate(texts))
-        index, *columns = map(list, zip(*sorted(rows), strict=True))
-        picked = table.select(["anchor", "around"]).take(pa.array(index))
-        for name, values in zip(("first", "past", "earliest"), columns, strict=True):
-            picked = picked.append_column(name, pa.array(values, pa.int64()))
-        return picked
-
-    repeats = distinct.withColumn("share", F.pmod(F.xxhash64("anchor"), F.lit(shares))).groupBy("share").applyInArrow(
-        scan, "anchor long, around binary, first long, past long, earliest long")
-    return around.join(repeats, ["anchor", "around"]).where("earliest < doc_id").select(
+        held: dict[tuple[int, int], list] = {}
+        for anchor, piece, doc_id, latest, around in zip(*(c.to_pylist() for c in table.columns[1:]), strict=True):
+            one = held.setdefault((anchor, piece), [doc_id, latest, around])
+            one[:2] = min(one[0], doc_id), max(one[1], latest)
+        variants = Counter(anchor for anchor, _ in held)
+        several = [key for key in held if variants[key[0]] > 1]
+        least = [held[key][0] for key in several]
+        earlier = defaultdict(list)
+        for size, found in maximal_repeats([held[key][2] for key in several], length):
+            earliest = min(least[i] for i, _ in found)
+            for i, j in found:
+                if earliest < least[i]:
+                    earlier[several[i]].append((j, j + size))
+        rows = [(*key, first, past, held[key][0] - 1) for key, ranges in earlier.items() for first, past in _merged(ranges)]
+        # a piece that several documents share repeats as a whole in all but the first
+        rows += [(*key, 0, len(around), first) for key, (first, last, around) in held.items() if first < last]
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        return pa.table([pa.array(c, pa.int64()) for c in columns], ["anchor", "piece", "first", "past", "after"])
+
+    repeats = pieces.select(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"), "*").groupBy("task").applyInArrow(
+        scan, "anchor long, piece long, first long, past long, after long")
+    return places.select("anchor", "piece", "doc_id", "start").join(repeats, ["anchor", "piece"]).where("after < doc_id").select(
         "doc_id", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("past")).alias("past"))
 
 
