@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
-from quarry.functions import (is_json_array, json_int, latest_of, parse_date, parse_json_array,
+from quarry.functions import (exact_mean_half_up, is_json_array, json_int, latest_of, parse_date, parse_json_array,
                               profit, roi_percentage, round_half_up, zero_to_null)
 from quarry.operators.quality import (Check, check_not_null, check_relationship, check_report,
                                       check_unique)
@@ -255,3 +255,24 @@ def cast_changes(credits: DataFrame) -> DataFrame:
                            F.explode(F.array_except("prev", "ids")).alias("actor_id"),
                            F.lit("removed").alias("change"))
     return added.unionByName(removed)
+
+
+def genre_performance(bridge: DataFrame, dim: DataFrame, fact: DataFrame, genres: DataFrame) -> DataFrame:
+    """Movies, money and return on investment per genre and release year.
+
+    A movie counts in full in each of its genres; sums cover movies with both
+    budget and revenue.
+    """
+    priced = F.col("budget").isNotNull() & F.col("revenue").isNotNull()
+    movies = dim.select("movie_id", F.year("release_date").alias("release_year")).join(
+        fact.select("movie_id", "budget", "revenue"), "movie_id", "left")
+    budget, revenue = (F.sum(F.when(priced, F.col(c).cast("decimal(28,0)"))) for c in ("budget", "revenue"))
+    sums = bridge.join(movies, "movie_id").groupBy("genre_id", "release_year").agg(
+        F.count(F.lit(1)).alias("movies"), F.count_if(priced).alias("priced_movies"),
+        budget.alias("budget"), revenue.alias("revenue"))
+    names = genres.groupBy("genre_id").agg(F.min("genre_name").alias("genre_name"))
+    gain = (F.col("revenue") - F.col("budget")).cast("decimal(38,0)")
+    roi = F.when(F.col("budget") > 0, (exact_mean_half_up(gain * 10000, "budget") / 100).cast("decimal(38,2)"))
+    return sums.join(names, "genre_id", "left").select(
+        "genre_id", "release_year", "genre_name", "movies", "priced_movies", "budget", "revenue",
+        gain.alias("profit"), roi.alias("roi_percentage"))

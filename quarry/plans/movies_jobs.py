@@ -448,6 +448,14 @@ def fetch_details_and_credits(ws: Workspace, listed: DataFrame, transport, detai
     return lookup_rows(land_answers(ws, got, "landing/movie_lookups"))
 
 
+def genre_performance_query(spark, folder):
+    """The movie marts by genre and release year."""
+    details = _details(spark, folder)
+    staged = M.stg_movie_details(details)
+    return M.genre_performance(M.bridge_movie_genre(details), M.dim_movie(M.stg_movies(_listings(spark, folder)), staged),
+                               M.fact_movie_financials(staged), M.dim_genres(details))
+
+
 def listing_replay_query(spark, folder):
     """Raw listing rows of every run, from the recorded page answers."""
     return listing_rows(scan_table(spark, folder, "movie_api_pages").withColumnRenamed("run_at", "loaded_at"))

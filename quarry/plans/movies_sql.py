@@ -236,3 +236,16 @@ SELECT movie_id, title, language, release_date, runtime_minutes, release_status,
        lead(as_of) OVER (PARTITION BY movie_id ORDER BY as_of) AS valid_to
 FROM v
 """
+
+GENRE_PERFORMANCE_SQL = f"""
+WITH sums AS (
+  SELECT genre_id, year(release_date) AS release_year, count(*) AS movies,
+         count(*) FILTER (budget IS NOT NULL AND revenue IS NOT NULL) AS priced_movies,
+         sum(budget::HUGEINT) FILTER (revenue IS NOT NULL) AS budget, sum(revenue::HUGEINT) FILTER (budget IS NOT NULL) AS revenue
+  FROM ({BRIDGE_SQL}) JOIN ({MOVIE_DIMENSION_SQL}) USING (movie_id)
+  LEFT JOIN (SELECT movie_id, budget, revenue FROM ({FINANCIALS_SQL})) USING (movie_id)
+  GROUP BY ALL)
+SELECT genre_id, release_year, genre_name, movies, priced_movies, budget, revenue, revenue - budget AS profit,
+       CASE WHEN budget > 0 THEN sign(revenue - budget) * ((abs(revenue - budget) * 20000 + budget) // (2 * budget)) / 100 END AS roi_percentage
+FROM sums LEFT JOIN (SELECT genre_id, min(genre_name) AS genre_name FROM ({GENRES_SQL}) GROUP BY genre_id) USING (genre_id)
+"""

@@ -257,3 +257,15 @@ def pallet_history(scans: DataFrame) -> DataFrame:
 def pallet_snapshot_source(stg: DataFrame) -> DataFrame:
     """Distinct pallet rows of staging: the source of one snapshot run."""
     return stg.select(*SNAPSHOT_COLUMNS).distinct()
+
+
+def quality_loss(stg: DataFrame) -> DataFrame:
+    """Grade steps that items lose between source and destination, per site and channels."""
+    grades = F.array(*[F.lit(g) for g in "ABCD"])
+    source, destination = (F.array_position(grades, F.col(c)) for c in ("source_quality", "destination_quality"))
+    steps = F.when((source > 0) & (destination > 0), destination - source)
+    items = stg.select("site", "source_channel", "destination_channel", "weight_kg", steps.alias("steps"))
+    return items.groupBy("site", "source_channel", "destination_channel").agg(
+        F.count(F.lit(1)).alias("items"), F.count("steps").alias("graded_items"),
+        F.count_if(F.col("steps") > 0).alias("downgraded_items"), F.avg("steps").alias("avg_steps_lost"),
+        F.sum(F.when(F.col("steps") > 0, F.col("weight_kg").cast("decimal(28,10)"))).cast("double").alias("downgraded_weight_kg"))

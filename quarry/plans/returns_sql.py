@@ -195,3 +195,14 @@ FROM h
 WHERE valid_from <= TIMESTAMPTZ '2026-02-15 00:00:00+00'
   AND (valid_to IS NULL OR TIMESTAMPTZ '2026-02-15 00:00:00+00' < valid_to)
 """
+
+QUALITY_LOSS_SQL = f"""
+WITH graded AS (
+  SELECT *, CASE WHEN source_quality IN ('A', 'B', 'C', 'D') AND destination_quality IN ('A', 'B', 'C', 'D')
+                 THEN ascii(destination_quality) - ascii(source_quality) END AS steps
+  FROM ({STAGED_SCANS_SQL}))
+SELECT site, source_channel, destination_channel, count(*) AS items, count(steps) AS graded_items,
+       count(*) FILTER (steps > 0) AS downgraded_items, avg(steps) AS avg_steps_lost,
+       sum(weight_kg) FILTER (steps > 0) AS downgraded_weight_kg
+FROM graded GROUP BY ALL
+"""

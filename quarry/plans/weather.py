@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType,
                                TimestampType)
@@ -220,3 +220,29 @@ def daily_by_location(daily: DataFrame, stations: DataFrame) -> DataFrame:
     st = stations.select("station_id", "station_name", "lat", "lon")
     return daily.join(st, "station_id", "left").select(
         "station_id", "report_date", "station_name", "lat", "lon", *DAILY_COLUMNS[2:])
+
+
+def backfill_ranges(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Date ranges to request again: consecutive days on which a station lacks hourly temperatures.
+
+    A station's history runs from its first to its last stored hour.  Stations
+    without coordinates can't be requested and are left out.
+    """
+    hour = F.hour("time")
+    seen = F.bit_or(F.when(F.col("temperature_2m").isNotNull(), F.expr("shiftleft(1, hour(time))")))
+    days = raw.where("time IS NOT NULL").groupBy("station_id", F.to_date("time").alias("day")).agg(
+        F.bit_count(seen).alias("present"), F.min(hour).alias("from_hour"), F.max(hour).alias("to_hour"))
+    spans = days.groupBy("station_id").agg(
+        F.min(F.struct("day", "from_hour")).alias("first"), F.max(F.struct("day", "to_hour")).alias("last"))
+    wanted = stations.where("lat IS NOT NULL AND lon IS NOT NULL").select("station_id", "lat", "lon").join(spans, "station_id")
+    calendar = wanted.select("*", F.explode(F.sequence("first.day", "last.day")).alias("day"))
+    start = F.when(F.col("day") == F.col("first.day"), F.col("first.from_hour")).otherwise(0)
+    end = F.when(F.col("day") == F.col("last.day"), F.col("last.to_hour")).otherwise(23)
+    missing = end - start + 1 - F.coalesce("present", F.lit(0))
+    gaps = calendar.join(days.select("station_id", "day", "present"), ["station_id", "day"], "left").select(
+        "station_id", "lat", "lon", "day", missing.alias("missing")).where("missing > 0")
+    # days in a row keep the same distance to their rank
+    rank = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    return gaps.withColumn("run", F.date_sub("day", rank)).groupBy("station_id", "lat", "lon", "run").agg(
+        F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.sum("missing").alias("missing_hours")).select(
+        "station_id", "start_date", "end_date", "lat", "lon", "missing_hours")

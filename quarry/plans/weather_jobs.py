@@ -92,6 +92,11 @@ def raw_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(ws)
 
 
+def backfill_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Station and date ranges whose hours are missing from the stored history."""
+    return W.backfill_ranges(W.latest_readings(_readings(spark, folder)), scan_table(spark, folder, "weather_stations"))
+
+
 def stg_weather_query(spark: SparkSession, folder: str) -> DataFrame:
     return W.stg_weather(W.latest_readings(_readings(spark, folder)))
 

@@ -150,3 +150,16 @@ SELECT station_id, time::DATE AS report_date,
        max(trunc((epoch(timezone('UTC', last_fetch)) - epoch(time)) / 3600))::BIGINT AS max_delay_hours
 FROM k GROUP BY ALL
 """
+
+BACKFILL_RANGES_SQL = f"""
+WITH raw AS (SELECT station_id, date_trunc('hour', time) AS h, temperature_2m FROM ({LATEST_READINGS_SQL})),
+hours AS (
+  SELECT station_id, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM raw GROUP BY station_id),
+gaps AS (
+  SELECT station_id, h::DATE AS day, count(*) AS missing
+  FROM hours ANTI JOIN (SELECT * FROM raw WHERE temperature_2m IS NOT NULL) USING (station_id, h) GROUP BY ALL),
+runs AS (SELECT *, day - row_number() OVER (PARTITION BY station_id ORDER BY day)::INT AS run FROM gaps)
+SELECT station_id, min(day) AS start_date, max(day) AS end_date, lat, lon, sum(missing) AS missing_hours
+FROM runs JOIN weather_stations USING (station_id) WHERE lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY station_id, lat, lon, run
+"""
