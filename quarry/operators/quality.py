@@ -33,9 +33,12 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
 
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row."""
+    """One row per distinct non-NULL key without a parent row, with its count of child rows.
+
+    Counting first leaves one row of a frequent key for the join.
+    """
     p = parent.select(F.col(field).alias("__parent_key")).where("__parent_key IS NOT NULL").distinct()
-    return (child.where(F.col(col).isNotNull())
+    return (child.where(F.col(col).isNotNull()).groupBy(col).count()
                  .join(p, F.col(col) == F.col("__parent_key"), "left_anti"))
 
 
@@ -52,6 +55,7 @@ class Check:
     failing: DataFrame
     warn_above: int | None = None
     error_above: int | None = 0
+    sum_counts: bool = False  # failures are the rows counted in ``failing``, not its own
 
 
 REPORT_SCHEMA = StructType([
@@ -65,7 +69,7 @@ def check_report(checks: Sequence[Check]) -> DataFrame:
     """Failure count and pass / warn / error per check, one row each."""
     out = None
     for ch in checks:
-        n = F.count(F.lit(1)).cast("bigint")
+        n = F.coalesce(F.sum("count"), F.lit(0)) if ch.sum_counts else F.count(F.lit(1))
         status = F.lit("pass")
         if ch.warn_above is not None:
             status = F.when(n > ch.warn_above, F.lit("warn")).otherwise(status)

@@ -195,7 +195,7 @@ def mart_checks(dim: DataFrame, fact: DataFrame, genres: DataFrame) -> DataFrame
         Check("not_null_fact_movie_financials_movie_id", "fact_movie_financials", "movie_id",
               check_not_null(fact, "movie_id")),
         Check("relationship_fact_movie_financials_movie_id", "fact_movie_financials", "movie_id",
-              check_relationship(fact, "movie_id", dim, "movie_id")),
+              check_relationship(fact, "movie_id", dim, "movie_id"), sum_counts=True),
         Check("unique_dim_genres_genre_id", "dim_genres", "genre_id", check_unique(genres, "genre_id")),
         Check("not_null_dim_genres_genre_id", "dim_genres", "genre_id",
               check_not_null(genres, "genre_id")),

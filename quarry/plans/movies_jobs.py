@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quarry.functions import latest_of, utc_date
-from quarry.operators.history import scd2_merge, scd2_replay
+from quarry.operators.history import run_snapshot, scd2_replay
 from quarry.operators.incremental import AppendTarget, KeyedTarget
 from quarry.operators.merge import filter_new_rows
 from quarry.operators.relational import latest_per_key, tiebreak_order
 from quarry.plans import movies as M
-from quarry.sinks import Workspace
+from quarry.sinks import Workspace, instant
 from quarry.sources import scan_table
 from quarry.sources.api import fetch, fetch_urls, land_answers
 
@@ -138,30 +138,32 @@ def high_water_marks_query(spark, folder):
 
 # -- raw landing -------------------------------------------------------------------------------
 
-def land_listing_loads(ws: Workspace, listings: DataFrame) -> None:
-    """Append listing loads to the raw movies table: first occurrence per id and load,
-    nested fields as JSON text, one stamp per load.  An empty batch appends nothing."""
-    ws.namespace("raw")
-    rows = M.raw_movies(listings)
-    if not rows.isEmpty():
-        ws.append(rows, "raw/raw_movies")
+def land_listing_loads(ws: Workspace, listings: DataFrame) -> DataFrame:
+    """Append the loads newer than those landed before to the raw movies table, and return it.
+
+    Keeps the first occurrence per id and load, nested fields as JSON text.
+    """
+    return _land(ws, M.raw_movies(listings), "raw/raw_movies")
 
 
-def land_lookups(ws: Workspace, details: DataFrame, credits: DataFrame) -> None:
-    """Append detail and credit lookups to their raw tables (skipping empty batches)."""
+def land_lookups(ws: Workspace, details: DataFrame, credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append newer detail and credit lookups to their raw tables, and return these."""
+    return _land(ws, details, "raw/raw_movie_details"), _land(ws, credits, "raw/raw_movie_credits")
+
+
+def _land(ws: Workspace, rows: DataFrame, table: str) -> DataFrame:
     ws.namespace("raw")
-    if not details.isEmpty():
-        ws.append(details, "raw/raw_movie_details")
-    if not credits.isEmpty():
-        ws.append(credits, "raw/raw_movie_credits")
+    target = AppendTarget(ws, table, "loaded_at")
+    target.run(rows)
+    landed = target.read()
+    return rows.limit(0) if landed is None else landed
 
 
 def extract_load_query(spark, folder):
     """Land every listing load, and the detail and credit lookups, as raw tables."""
     ws = Workspace.fresh(spark, "movies-raw")
-    land_listing_loads(ws, _listings(spark, folder))
     land_lookups(ws, _details(spark, folder), _credits(spark, folder))
-    return ws.read("raw/raw_movies")
+    return land_listing_loads(ws, _listings(spark, folder))
 
 
 # -- incremental chain -------------------------------------------------------------------------
@@ -345,16 +347,15 @@ def snapshot_query(spark, folder):
     return ws.read(HISTORY)
 
 
-def refresh_query(spark, folder):
+def refresh(ws: Workspace, listings: DataFrame, details: DataFrame, credits: DataFrame) -> DataFrame:
     """Whole movie run: land raw loads, bring staging and marts up to date by keyed
     replacement past each mark, rebuild actors, genres and the bridge, snapshot the
-    dimension at the newest listing stamp, write the check report."""
-    ws = Workspace.fresh(spark, "movies-refresh")
-    listings, details, credits = _listings(spark, folder), _details(spark, folder), _credits(spark, folder)
-    land_listing_loads(ws, listings)
-    land_lookups(ws, details, credits)
-    raw_m, raw_d, raw_c = (ws.read("raw/raw_movies"), ws.read("raw/raw_movie_details"),
-                           ws.read("raw/raw_movie_credits"))
+    dimension at the newest listing stamp, write the check report.
+
+    A second run on the same loads changes nothing.
+    """
+    raw_m = land_listing_loads(ws, listings)
+    raw_d, raw_c = land_lookups(ws, details, credits)
     t = MovieTargets(ws)
     m = t.run_movies(raw_m)
     d = t.run_details(raw_d)
@@ -366,15 +367,18 @@ def refresh_query(spark, folder):
     ws.overwrite(M.bridge_movie_genre(raw_d), "marts/bridge_movie_genre")
     ws.overwrite(M.genre_quarantine(raw_d), "quarantine/movie_genres")
     dim = t.dim.read()
-    as_of = raw_m.agg(F.max("loaded_at")).first()[0]
-    history = ws.read(HISTORY)
-    snap = scd2_merge(history, dim, ["movie_id"], M.SNAPSHOT_CHECKS, as_of, names=M.SNAPSHOT_META)
-    ws.overwrite(snap, HISTORY)
+    as_of = instant(raw_m.agg(F.unix_micros(F.max("loaded_at"))).first()[0])
+    run_snapshot(ws, HISTORY, dim, ["movie_id"], M.SNAPSHOT_CHECKS, as_of, M.SNAPSHOT_META)
     ws.overwrite(M.mart_checks(dim, t.fact.read(), ws.read("marts/dim_genres")).coalesce(1),
                  "checks/movies")
     return t.dim.read()
 
 
+def refresh_query(spark, folder):
+    return refresh(Workspace.fresh(spark, "movies-refresh"), _listings(spark, folder), _details(spark, folder),
+                   _credits(spark, folder))
+
+
 # -- API extraction ------------------------------------------------------------------------------
 
 LISTING_RESULT = StructType([f for f in M.LISTINGS_SCHEMA.fields

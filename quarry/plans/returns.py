@@ -120,7 +120,7 @@ def mart_checks(dim: DataFrame, fact: DataFrame) -> DataFrame:
         Check("not_null_fact_item_id", "fact_processed_items", "item_id",
               check_not_null(fact, "item_id")),
         Check("relationship_fact_load_carrier_id", "fact_processed_items", "load_carrier_id",
-              check_relationship(fact, "load_carrier_id", dim, "load_carrier_id")),
+              check_relationship(fact, "load_carrier_id", dim, "load_carrier_id"), sum_counts=True),
     ])
 
 

@@ -8,4 +8,4 @@ def test_checks_on_one_column(spark):
     assert check_unique(df, "c").count() == 2
     assert check_not_null(df, "c").count() == 2
     assert check_accepted_values(df, "c", ["A", "B", "C", "D"]).count() == 1
-    assert check_relationship(df, "c", parent, "c").count() == 2
+    assert [tuple(r) for r in check_relationship(df, "c", parent, "c").collect()] == [("X", 2)]
