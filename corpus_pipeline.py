@@ -39,7 +39,7 @@ def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into pieces and give each a place in a training sequence."""
+    """Cut the documents' token ids into pieces and give each a place in a training sequence."""
     return pack_documents(docs, default_tokenizer())
 
 

@@ -94,14 +94,11 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
-                    keep_ids: bool = False) -> DataFrame:
+def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Cut each document's ids, with the end token, into pieces of at most ``capacity``."""
     fields = [StructField("doc_id", docs.schema["doc_id"].dataType), StructField("start", LongType()),
               StructField("length", LongType()), StructField("ids_crc32", LongType()),
-              StructField("doc_tokens", LongType())]
-    if keep_ids:
-        fields.append(StructField("ids", ArrayType(IntegerType())))
+              StructField("doc_tokens", LongType()), StructField("ids", ArrayType(IntegerType()))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(tokenizer)
@@ -115,23 +112,24 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
                         part = ids[start:start + capacity]
                         rows.append(row)
                         pieces.append((start, len(part), zlib.crc32(part), len(ids)))
-                        parts.append(part.astype(np.int32) if keep_ids else None)
+                        parts.append(part)
+                ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
                 columns = [batch.column(0).take(pa.array(rows, pa.int64())),
-                           *(pa.array(c, pa.int64()) for c in zip(*pieces, strict=True))]
-                if keep_ids:
-                    columns.append(pa.array(parts, pa.list_(pa.int32())))
+                           *(pa.array(c, pa.int64()) for c in zip(*pieces, strict=True)),
+                           pa.ListArray.from_arrays(ends, np.concatenate(parts).astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
 
     return docs.select("doc_id", "text").mapInArrow(cut, StructType(fields))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048,
-                   group_docs: int = 10_000, keep_ids: bool = False) -> DataFrame:
+                   group_docs: int = 10_000) -> DataFrame:
     """Assign every token of every document to a place in a training sequence.
 
     One row per piece: ``doc_id``, ``start`` (ids of the document before the
-    piece), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and
-    ``offset`` in the sequence; with ``keep_ids`` also the ids.
+    piece), ``length``, ``ids_crc32``, ``doc_tokens``, the ``ids`` themselves,
+    ``sequence_id`` and ``offset`` in the sequence.  A sequence is the ids of
+    its pieces in the order of their offsets.
 
     ``group_docs`` is the mean number of documents whose pieces are packed
     together; it bounds a task's memory and hardly changes the padding.  Pieces
@@ -141,7 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
     rows; columns other than ``doc_id`` and ``text`` are not read.
     """
     groups = max(1, math.ceil(docs.count() / group_docs))
-    pieces = tokenize_pieces(docs, tokenizer, end_id, capacity, keep_ids).withColumn(
+    pieces = tokenize_pieces(docs, tokenizer, end_id, capacity).withColumn(
         "group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     schema = StructType([*(f for f in pieces.schema if f.name != "group"),
                          StructField("sequence_id", LongType()), StructField("offset", LongType())])

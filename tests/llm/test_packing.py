@@ -39,7 +39,7 @@ def test_every_token_has_one_place(spark):
     rows = [(i, t, 1) for i, t in enumerate(TEXTS)] + [(90, None, 1), (91, "word " * 500, 2), (91, "word " * 500, 2),
                                                         (None, "no id", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length int")
-    pieces = pack_documents(docs, default_tokenizer(), capacity=64, group_docs=4, keep_ids=True).toPandas()
+    pieces = pack_documents(docs, default_tokenizer(), capacity=64, group_docs=4).toPandas()
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for doc_id, text, _ in rows[:-3]:
         own = pieces[pieces.doc_id == doc_id].sort_values("start")
