@@ -1,9 +1,9 @@
 """Main text of web pages, found by consensus among the pages of a host.
 
-Pages of a host share a template.  Each page names the container that holds most
-of its running text, as a path of tags and classes without numbers; the path
-with most votes on the host is taken for all its pages, which are then read
-again.  A page without such a container falls back on its own choice.
+Pages of a host share a template.  Each page names the container of its article,
+found around most of its running text, as a path of tags and classes without
+numbers; the path with most votes on the host is taken for all its pages, which
+are then read again.  A page without such a container falls back on its own choice.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ class Block(NamedTuple):
     text: str
     link_chars: int
     container: int
+    is_title: bool
 
 
 class Container(NamedTuple):
@@ -78,7 +79,7 @@ def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, links, stack[-1][1]))
+            blocks.append(Block(text, links, stack[-1][1], stack[-1][0] == "h1"))
         parts.clear()
         links = 0
 
@@ -142,25 +143,60 @@ def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
 
 
 def best_path(blocks: list[Block], containers: list[Container]) -> str | None:
-    """The path whose containers hold most text that is not a link.
+    """The path of the article around the text that is not a link; empty for the whole page.
 
     Text counts half for each container further out, but in full up to an
-    enclosing article or main element.
+    enclosing article or main element.  The container with most text is the
+    core, from which ``whole_article`` leads to the rest.
     """
-    score = [0.0] * len(containers)
+    own = [0] * len(containers)
+    titled = [False] * len(containers)
     for block in blocks:
-        score[block.container] += max(0, len(block.text) - 2 * block.link_chars)
+        running = max(0, len(block.text) - 2 * block.link_chars)
+        own[block.container] += running
+        titled[block.container] |= block.is_title and running > 0
+    score, total = [float(n) for n in own], own.copy()
     by_path: dict[str, float] = {}
     for i in range(len(containers) - 1, 0, -1):
         parent, path, _ = containers[i]
         score[parent] += score[i] * (1.01 if containers[parent].tag in ("article", "main") else 0.5)
+        total[parent] += total[i]
+        titled[parent] |= titled[i]
         by_path[path] = by_path.get(path, 0) + score[i]
-    return max(by_path, key=lambda p: (by_path[p], p)) if any(by_path.values()) else None
+    if not any(by_path.values()):
+        return None
+    best = max(by_path, key=lambda p: (by_path[p], p))
+    core = max((i for i in range(1, len(containers)) if containers[i].path == best), key=lambda i: score[i])
+    whole = whole_article(core, containers, own, total, titled)
+    return containers[whole].path
+
+
+def whole_article(core: int, containers: list[Container], own: list[int], total: list[int], titled: list[bool]) -> int:
+    """The container that holds all of the article whose core is given.
+
+    That is the outermost article element around the core, or else the main
+    element.  From there, but never out of these elements, it goes outwards as
+    long as the next container adds text of its own or the missing title; one
+    that only adds other containers, such as lists of teasers, ends the search.
+    """
+    around = [core]
+    while around[-1]:
+        around.append(containers[around[-1]].parent)
+    marked = {containers[c].tag: k for k, c in enumerate(around)}
+    at = marked.get("article", marked.get("main", 0))
+    last = max((marked[tag] for tag in ("article", "main") if tag in marked), default=len(around) - 1)
+    whole = around[at]
+    for inner, outer in zip(around[at:last], around[at + 1:last + 1], strict=True):
+        if own[outer] or titled[outer] and not titled[inner]:
+            whole = outer
+        elif total[outer] > total[inner]:
+            break
+    return whole
 
 
 def text_at(blocks: list[Block], containers: list[Container], path: str | None) -> str:
-    """The blocks inside containers at ``path``, one per line; of the whole page if it is null."""
-    inside = [path is None]
+    """The blocks inside containers at ``path``, one per line; of the whole page if it is empty or null."""
+    inside = [not path]
     for parent, own, _ in containers[1:]:
         inside.append(inside[parent] or own == path)
     return "\n".join(b.text for b in blocks if inside[b.container])

@@ -20,6 +20,23 @@ def test_article_without_furniture():
         assert text_at(blocks, containers, best_path(blocks, containers)) == TEXT
 
 
+def test_title_lead_and_side_sections_belong_to_the_article():
+    long = "A long story with many words in it. " * 20
+    parts = f"<h1>Title</h1><p>Lead.</p><div class='text'><p>{long}</p></div><div class='box'>Side section.</div>"
+    whole = f"Title\nLead.\n{long.strip()}\nSide section."
+    apart = f"<div class='head'><h1>Title</h1></div><div class='wrap'><div class='text'><p>{long}</p></div></div>"
+    teasers = "<div class='teasers'><p>Read this other story on our site.</p></div>"
+    for body, text in ((f"<article><div class='entry'>{parts}</div></article>{teasers}", whole),
+                       (f"<main><div class='entry'>{parts}</div></main><p>Stray.</p>", whole),
+                       (f"<div class='page'><div class='entry'>{parts}</div>{teasers}</div>", whole),
+                       (f"<div class='entry'>{apart}</div>{teasers}", f"Title\n{long.strip()}"),
+                       (f"<main><h1>Title</h1><div><article>{long}</article></div></main>", f"Title\n{long.strip()}")):
+        blocks, containers = page_blocks(page(body))
+        assert text_at(blocks, containers, best_path(blocks, containers)) == text
+    blocks, containers = page_blocks(parts)
+    assert text_at(blocks, containers, best_path(blocks, containers)) == whole
+
+
 def test_host_consensus_corrects_a_page(spark):
     teaser = "<div class='teasers'><p>" + "Read this other story on our site. " * 9 + "</p></div>"
     body = lambda text: f"<div class='story n7'><p>{text}</p></div>"
