@@ -29,12 +29,18 @@ BLOCKS = set("address article aside blockquote body caption dd details dialog di
              "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 CONTAINERS = set("article body div main section td".split())
 # Elements, roles and words in class or id that never hold article text.
-FURNITURE = set("aside button dialog footer form head menu nav select".split()) | RAW
+FURNITURE = set("aside button datalist dialog footer form head label legend menu nav select".split()) | RAW
 ROLES = set("alert banner complementary contentinfo dialog form navigation search".split())
 NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies "
             "disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup "
             "promo promoted promotion recommended related replies respond share sharing sidebar social sponsor sponsored subscribe "
             "toolbar widget".split())
+# Words in a name that speak of the page's layout ("with-sidebar") or an article's topic ("category-social"), not of the element.
+LAYOUT = set("has no with without".split())
+TOPIC = set("category tag topic".split())
+MAIN = re.compile(r"<(article|main)(?=[\s/>])([^>]*)>", re.I)
+# Elements that a form only holds if it is wrapped around the page.
+PAGE_PARTS = re.compile(r"<(?:article|footer|h1|header|main|nav)(?=[\s/>])", re.I)
 # Start tags that end an open element of the second set, as authors may leave out its end tag.
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
@@ -53,19 +59,60 @@ class Container(NamedTuple):
     tag: str
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in FURNITURE or tag == "header" and not in_article:
-        return True
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in ROLES:
-        return True
+def _attributes(text: str) -> dict[str, str]:
+    return {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(text)} if text.strip() else {}
+
+
+def _has_furniture_name(tag: str, attributes: dict[str, str]) -> bool:
+    about = LAYOUT | TOPIC if tag == "article" else LAYOUT
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = [w.lower() for w in WORD.findall(name)]
-        # "with-sidebar" speaks of the page's layout, not of the element
-        if NAMES & set(words) and not {"has", "with", "no", "without"} & set(words):
-            return tag not in ("html", "body")
+        words = {w.lower() for w in WORD.findall(name)}
+        if NAMES & words and not about & words:
+            return True
     return False
 
 
+def _end_of(tag: str, page: str, at: int) -> int:
+    """Where the element ends whose start tag ends at ``at``."""
+    depth = 1
+    for match in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])", re.I).finditer(page, at):
+        depth += -1 if match[1] else 1
+        if not depth:
+            return match.start()
+    return len(page)
+
+
+def _wraps_article(tag: str, page: str, at: int, article_seen: bool) -> bool:
+    """Whether the element holds the main element or the page's first article.
+
+    Later articles inside an element named as furniture are comments or teasers.
+    """
+    if not MAIN.search(page, at):
+        return False
+    return any(m[1].lower() == "main" or not article_seen and not _has_furniture_name("article", _attributes(m[2]))
+               for m in MAIN.finditer(page, at, _end_of(tag, page, at)))
+
+
+def _wraps_page(page: str, at: int) -> bool:
+    """Whether the form whose start tag ends at ``at`` is wrapped around the page's content."""
+    end = _end_of("form", page, at)
+    return 2 * (end - at) > len(page) or PAGE_PARTS.search(page, at, end) is not None
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool, article_seen: bool, page: str, at: int) -> bool:
+    page_form = tag == "form" and _wraps_page(page, at)
+    if tag in FURNITURE and not page_form or tag == "header" and not in_article:
+        return True
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return True
+    role = attributes.get("role")
+    if role in ROLES and not (role == "form" and (page_form or _wraps_article(tag, page, at, article_seen))):
+        return True
+    if tag in ("html", "body", "article", "main") or page_form or not _has_furniture_name(tag, attributes):
+        return False
+    return not _wraps_article(tag, page, at, article_seen)
+
+
 def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
     """Blocks of text outside page furniture, and the containers they lie in."""
     blocks: list[Block] = []
@@ -74,6 +121,7 @@ def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
     stack = [("", 0, False, False)]
     parts: list[str] = []
     links = in_article = 0
+    article_seen = False
 
     def end_block() -> None:
         nonlocal links
@@ -131,14 +179,15 @@ def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        attributes = {} if furniture or not match[3].strip() else {
-            k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(match[3])}
-        furniture = furniture or _is_furniture(tag, attributes, in_article > 0)
+        attributes = {} if furniture else _attributes(match[3])
+        furniture = furniture or _is_furniture(tag, attributes, in_article > 0, article_seen, page, at)
         if tag in CONTAINERS and not furniture:
             names = sorted({re.sub(r"\d+", "", c) for c in html.unescape(attributes.get("class", "")).split()} - {""})
             containers.append(Container(container, f"{containers[container].path}/{'.'.join([tag, *names])}", tag))
             container = len(containers) - 1
-        in_article += tag in ("article", "main")
+        if tag in ("article", "main"):
+            in_article += 1
+            article_seen = article_seen or not furniture
         stack.append((tag, container, furniture, link or tag == "a"))
 
 

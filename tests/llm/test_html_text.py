@@ -37,6 +37,22 @@ def test_title_lead_and_side_sections_belong_to_the_article():
     assert text_at(blocks, containers, best_path(blocks, containers)) == whole
 
 
+def test_forms_and_names_around_an_article_do_not_hide_it():
+    controls = "<label>Your name</label><select><option>One</select><button>Send</button>"
+    soup = f"<div class='entry'>{ARTICLE}</div>"
+    comments = "<div id='comments'>" + "<article><p>A comment by a reader that goes on and on.</p></article>" * 9 + "</div>"
+    for body in (f"<article class='post category-social'>{ARTICLE}</article>", f"<article class='tag-ad'>{ARTICLE}</article>",
+                 f"<article class='social'>{ARTICLE}</article>{comments}", f"<main id='widget'>{ARTICLE}</main>",
+                 f"<div class='social-widget'><div><article class='category-social'>{ARTICLE}</article></div></div>{comments}",
+                 f"<form role='form' id='page'><nav>Menu</nav>{soup}{controls}</form>",
+                 f"<form class='widget'><article>{ARTICLE}{controls}</article></form>",
+                 f"<article>{ARTICLE}<form><p>Get our letter.</p>{controls}</form></article>"):
+        blocks, containers = page_blocks(page(body))
+        assert text_at(blocks, containers, best_path(blocks, containers)) == TEXT, body
+    blocks, containers = page_blocks(f"<body><form>{soup}{controls}</form>")
+    assert text_at(blocks, containers, best_path(blocks, containers)) == TEXT
+
+
 def test_host_consensus_corrects_a_page(spark):
     teaser = "<div class='teasers'><p>" + "Read this other story on our site. " * 9 + "</p></div>"
     body = lambda text: f"<div class='story n7'><p>{text}</p></div>"
