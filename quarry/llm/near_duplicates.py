@@ -195,13 +195,20 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents without near copies: of each group the row with the smallest ``doc_id``.
+    """The documents without near copies: of each group one row, that with the smallest ``doc_id``.
 
-    ``doc_id`` must be unique; rows without one are kept.
+    A row without ``doc_id`` is kept only if its group has no other; of rows that
+    share the smallest ``doc_id`` one is kept.
     """
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs.doc_id == copies.copy_id, "left_anti")
+    ws = Workspace.fresh(docs.sparkSession, "keyed-documents")
+    # stored, as a recomputed row may get another number
+    ws.overwrite(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    rows = ws.read("documents")
+    # unique, and ordered like doc_id with missing ones last
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), shingle, max_bits)
+    copies = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,7 +81,14 @@ def test_groups_of_odd_documents(spark):
     assert got == sorted([(d, first[group[prints[d]]]) for d, _, _ in rows if d is not None] + [(0, 3)])
     kept = keep_one_per_group(docs, 3, 2)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {None, *first.values()}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(first.values()))
+
+
+def test_one_row_is_kept_of_copies_without_or_with_the_same_id(spark):
+    rows = [(None, "a b c d"), (None, "a b c d"), (4, "other words here now"), (4, "other words here now"), (None, "other words here now")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == ["a b c d", "other words here now"]
+    assert {r.text: r.doc_id for r in kept} == {"a b c d": None, "other words here now": 4}
 
 
 def test_empty_table(spark):
