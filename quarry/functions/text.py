@@ -47,7 +47,7 @@ def title_case(c) -> Column:
 
     def cap(part: Column) -> Column:
         head = F.substring(part, 1, 1)
-        head = F.coalesce(F.element_at(special, head), F.upper(head))
+        head = F.when(head < "\x80", F.upper(head)).otherwise(F.coalesce(F.element_at(special, head), F.upper(head)))
         return F.concat(head, F.lower(F.substring(part, 2, 1 << 30)))
 
     return F.array_join(F.transform(parts, cap), "")

@@ -15,8 +15,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 
 from quarry.functions import (exact_mean_half_up, is_json_array, json_int, latest_of, parse_date, parse_json_array,
                               profit, roi_percentage, round_half_up, zero_to_null)
-from quarry.operators.quality import (Check, check_not_null, check_relationship, check_report,
-                                      check_unique)
+from quarry.operators.quality import Check, check_report, not_null, relationship, unique
 from quarry.operators.relational import latest_per_key, tiebreak_order, top_k_per_group
 
 LISTINGS_SCHEMA = StructType([
@@ -187,18 +186,15 @@ def bridge_movie_genre(details: DataFrame) -> DataFrame:
 
 def mart_checks(dim: DataFrame, fact: DataFrame, genres: DataFrame) -> DataFrame:
     """Declared key checks on the movie marts."""
-    return check_report([
-        Check("unique_dim_movie_movie_id", "dim_movie", "movie_id", check_unique(dim, "movie_id")),
-        Check("not_null_dim_movie_movie_id", "dim_movie", "movie_id", check_not_null(dim, "movie_id")),
-        Check("unique_fact_movie_financials_movie_id", "fact_movie_financials", "movie_id",
-              check_unique(fact, "movie_id")),
-        Check("not_null_fact_movie_financials_movie_id", "fact_movie_financials", "movie_id",
-              check_not_null(fact, "movie_id")),
+    return check_report({"dim_movie": dim, "fact_movie_financials": fact, "dim_genres": genres}, [
+        Check("unique_dim_movie_movie_id", "dim_movie", "movie_id", unique()),
+        Check("not_null_dim_movie_movie_id", "dim_movie", "movie_id", not_null()),
+        Check("unique_fact_movie_financials_movie_id", "fact_movie_financials", "movie_id", unique()),
+        Check("not_null_fact_movie_financials_movie_id", "fact_movie_financials", "movie_id", not_null()),
         Check("relationship_fact_movie_financials_movie_id", "fact_movie_financials", "movie_id",
-              check_relationship(fact, "movie_id", dim, "movie_id"), sum_counts=True),
-        Check("unique_dim_genres_genre_id", "dim_genres", "genre_id", check_unique(genres, "genre_id")),
-        Check("not_null_dim_genres_genre_id", "dim_genres", "genre_id",
-              check_not_null(genres, "genre_id")),
+              relationship("dim_movie", "movie_id")),
+        Check("unique_dim_genres_genre_id", "dim_genres", "genre_id", unique()),
+        Check("not_null_dim_genres_genre_id", "dim_genres", "genre_id", not_null()),
     ])
 
 
@@ -247,14 +243,9 @@ def cast_changes(credits: DataFrame) -> DataFrame:
     docs = credits.select("id", "loaded_at", ids.alias("ids"))
     w = Window.partitionBy("id").orderBy("loaded_at")
     docs = docs.withColumn("prev", F.lag("ids").over(w)).withColumn("k", F.row_number().over(w))
-    later = docs.where(F.col("k") > 1)
-    added = later.select(F.col("id").alias("movie_id"), "loaded_at",
-                         F.explode(F.array_except("ids", "prev")).alias("actor_id"),
-                         F.lit("added").alias("change"))
-    removed = later.select(F.col("id").alias("movie_id"), "loaded_at",
-                           F.explode(F.array_except("prev", "ids")).alias("actor_id"),
-                           F.lit("removed").alias("change"))
-    return added.unionByName(removed)
+    changes = [F.transform(F.array_except(x, y), lambda actor, change=change: F.struct(actor.alias("actor_id"), F.lit(change).alias("change")))
+               for x, y, change in (("ids", "prev", "added"), ("prev", "ids", "removed"))]
+    return docs.where(F.col("k") > 1).select(F.col("id").alias("movie_id"), "loaded_at", F.inline(F.concat(*changes)))
 
 
 def genre_performance(bridge: DataFrame, dim: DataFrame, fact: DataFrame, genres: DataFrame) -> DataFrame:

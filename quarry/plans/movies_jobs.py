@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quarry.functions import latest_of, utc_date
-from quarry.operators.history import run_snapshot, scd2_replay
+from quarry.operators.history import History, scd2_replay
 from quarry.operators.incremental import AppendTarget, KeyedTarget
 from quarry.operators.merge import filter_new_rows
 from quarry.operators.relational import latest_per_key, tiebreak_order
@@ -49,6 +49,11 @@ def load_stamps(listings: DataFrame) -> list:
     return [r[0] for r in listings.select("loaded_at").distinct().orderBy("loaded_at").collect()]
 
 
+def newest_load(listings: DataFrame) -> dt.datetime | None:
+    """Stamp of the newest listing load in UTC; None without loads."""
+    return instant(listings.agg(F.unix_micros(F.max("loaded_at"))).first()[0])
+
+
 def _upto(df: DataFrame, as_of) -> DataFrame:
     return df.where(F.col("loaded_at") <= F.lit(as_of))
 
@@ -153,10 +158,9 @@ def land_lookups(ws: Workspace, details: DataFrame, credits: DataFrame) -> tuple
 
 def _land(ws: Workspace, rows: DataFrame, table: str) -> DataFrame:
     ws.namespace("raw")
-    target = AppendTarget(ws, table, "loaded_at")
+    target = AppendTarget(ws, table, "loaded_at", rows.schema)
     target.run(rows)
-    landed = target.read()
-    return rows.limit(0) if landed is None else landed
+    return target.read()
 
 
 def extract_load_query(spark, folder):
@@ -173,12 +177,14 @@ class MovieTargets:
 
     def __init__(self, ws: Workspace, buckets: int = 16):
         self.ws = ws
-        self.movies = KeyedTarget(ws, STG_MOVIES, ["movie_id"], "loaded_at", buckets=buckets)
-        self.details = KeyedTarget(ws, STG_DETAILS, ["movie_id"], "loaded_at", buckets=buckets)
-        self.credits = KeyedTarget(ws, STG_CREDITS, ["movie_id", "actor_id"], "loaded_at",
+        listings, details, credits = (ws.spark.createDataFrame([], s) for s in (M.LISTINGS_SCHEMA, M.DETAILS_SCHEMA, M.CREDITS_SCHEMA))
+        movies, staged = M.stg_movies(listings), M.stg_movie_details(details)
+        self.movies = KeyedTarget(ws, STG_MOVIES, ["movie_id"], "loaded_at", movies.schema, buckets=buckets)
+        self.details = KeyedTarget(ws, STG_DETAILS, ["movie_id"], "loaded_at", staged.schema, buckets=buckets)
+        self.credits = KeyedTarget(ws, STG_CREDITS, ["movie_id", "actor_id"], "loaded_at", M.stg_movie_credits(credits).schema,
                                    bucket_keys=["movie_id"], buckets=buckets)
-        self.dim = KeyedTarget(ws, DIM_MOVIE, ["movie_id"], "updated_at", buckets=buckets)
-        self.fact = KeyedTarget(ws, FACT, ["movie_id"], "updated_at", buckets=buckets)
+        self.dim = KeyedTarget(ws, DIM_MOVIE, ["movie_id"], "updated_at", M.dim_movie(movies, staged).schema, buckets=buckets)
+        self.fact = KeyedTarget(ws, FACT, ["movie_id"], "updated_at", M.fact_movie_financials(staged).schema, buckets=buckets)
 
     def run_movies(self, listings: DataFrame):
         return self.movies.run(listings, M.stg_movies)
@@ -194,13 +200,7 @@ class MovieTargets:
         if touched is None:
             return None
         ids = touched.select("movie_id").distinct()
-        movies = self.movies.read().join(ids, "movie_id", "left_semi")
-        details = self.details.read()
-        details = None if details is None else details.join(ids, "movie_id", "left_semi")
-        if details is None:
-            details = self.ws.spark.createDataFrame([], M.shape_details(
-                self.ws.spark.createDataFrame([], M.DETAILS_SCHEMA)).schema)
-        joined = M.dim_movie(movies, details)
+        joined = M.dim_movie(*(t.read().join(ids, "movie_id", "left_semi") for t in (self.movies, self.details)))
         return self.dim.replace(filter_new_rows(joined, "updated_at", self.dim.mark()))
 
     def run_fact(self, details_batch: DataFrame | None):
@@ -266,7 +266,7 @@ def fact_incremental_query(spark, folder):
 
 def details_append_query(spark, folder):
     listings, details = _listings(spark, folder), _details(spark, folder)
-    copy = AppendTarget(Workspace.fresh(spark, "details-copy"), DETAILS_COPY, "loaded_at")
+    copy = AppendTarget(Workspace.fresh(spark, "details-copy"), DETAILS_COPY, "loaded_at", details.schema)
     for stamp in load_stamps(listings):
         copy.run(_upto(details, stamp + LOOKUP_DELAY))
     return copy.read()
@@ -341,10 +341,16 @@ def movie_history(listings: DataFrame, details: DataFrame) -> DataFrame:
                        "as_of", names=M.SNAPSHOT_META)
 
 
+def stored_history(ws: Workspace) -> History:
+    """The movie history of a workspace."""
+    return History(ws, HISTORY, MovieTargets(ws).dim.read(), ["movie_id"], M.SNAPSHOT_CHECKS, M.SNAPSHOT_META)
+
+
 def snapshot_query(spark, folder):
-    ws = Workspace.fresh(spark, "movies-history")
-    ws.overwrite(movie_history(_listings(spark, folder), _details(spark, folder)), HISTORY)
-    return ws.read(HISTORY)
+    """Movie history after a snapshot one hour after every listing load, stored for the runs that follow."""
+    listings, stored = _listings(spark, folder), stored_history(Workspace.fresh(spark, "movies-history"))
+    newest = newest_load(listings)
+    return stored.rebuild(movie_history(listings, _details(spark, folder)), newest + LOOKUP_DELAY) if newest else stored.read()
 
 
 def refresh(ws: Workspace, listings: DataFrame, details: DataFrame, credits: DataFrame) -> DataFrame:
@@ -352,7 +358,8 @@ def refresh(ws: Workspace, listings: DataFrame, details: DataFrame, credits: Dat
     replacement past each mark, rebuild actors, genres and the bridge, snapshot the
     dimension at the newest listing stamp, write the check report.
 
-    A second run on the same loads changes nothing.
+    A second run on the same loads changes nothing.  Without any listing load the
+    tables are empty and no snapshot is taken.
     """
     raw_m = land_listing_loads(ws, listings)
     raw_d, raw_c = land_lookups(ws, details, credits)
@@ -367,8 +374,10 @@ def refresh(ws: Workspace, listings: DataFrame, details: DataFrame, credits: Dat
     ws.overwrite(M.bridge_movie_genre(raw_d), "marts/bridge_movie_genre")
     ws.overwrite(M.genre_quarantine(raw_d), "quarantine/movie_genres")
     dim = t.dim.read()
-    as_of = instant(raw_m.agg(F.unix_micros(F.max("loaded_at"))).first()[0])
-    run_snapshot(ws, HISTORY, dim, ["movie_id"], M.SNAPSHOT_CHECKS, as_of, M.SNAPSHOT_META)
+    as_of, history = newest_load(raw_m), stored_history(ws)
+    if as_of:
+        # rows of the dimension that changed since the last snapshot are stamped later than it
+        history.run(filter_new_rows(dim, "updated_at", history.newest_run()), as_of)
     ws.overwrite(M.mart_checks(dim, t.fact.read(), ws.read("marts/dim_genres")).coalesce(1),
                  "checks/movies")
     return t.dim.read()

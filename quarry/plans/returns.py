@@ -16,8 +16,7 @@ from pyspark.sql.types import (DoubleType, StringType, StructField, StructType,
 
 from quarry.functions import (clean_text, duration_seconds, null_if_before, repair_sign)
 from quarry.operators.history import scd2_replay
-from quarry.operators.quality import (Check, check_accepted_values, check_not_null,
-                                      check_relationship, check_report, check_unique)
+from quarry.operators.quality import Check, accepted_values, check_report, not_null, relationship, unique
 from quarry.operators.relational import latest_per_key
 
 SCANS_SCHEMA = StructType([
@@ -98,36 +97,41 @@ def fact_processed_items(stg: DataFrame) -> DataFrame:
 
 def staging_checks(stg: DataFrame) -> DataFrame:
     """Declared checks on staged scans; the grade check only warns, above 10 values."""
-    return check_report([
-        Check("unique_item_id", "stg_inbound_packages", "item_id", check_unique(stg, "item_id")),
-        Check("not_null_item_id", "stg_inbound_packages", "item_id", check_not_null(stg, "item_id")),
-        Check("not_null_load_carrier_id", "stg_inbound_packages", "load_carrier_id",
-              check_not_null(stg, "load_carrier_id")),
-        Check("accepted_values_destination_quality", "stg_inbound_packages", "destination_quality",
-              check_accepted_values(stg, "destination_quality", GRADES),
+    name = "stg_inbound_packages"
+    return check_report({name: stg}, [
+        Check("unique_item_id", name, "item_id", unique()),
+        Check("not_null_item_id", name, "item_id", not_null()),
+        Check("not_null_load_carrier_id", name, "load_carrier_id", not_null()),
+        Check("accepted_values_destination_quality", name, "destination_quality", accepted_values(GRADES),
               warn_above=10, error_above=None),
     ])
 
 
 def mart_checks(dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Declared key checks on the pallet dimension and the item fact."""
-    return check_report([
-        Check("unique_dim_load_carrier_id", "dim_load_carriers", "load_carrier_id",
-              check_unique(dim, "load_carrier_id")),
-        Check("not_null_dim_load_carrier_id", "dim_load_carriers", "load_carrier_id",
-              check_not_null(dim, "load_carrier_id")),
-        Check("unique_fact_item_id", "fact_processed_items", "item_id", check_unique(fact, "item_id")),
-        Check("not_null_fact_item_id", "fact_processed_items", "item_id",
-              check_not_null(fact, "item_id")),
+    return check_report({"dim_load_carriers": dim, "fact_processed_items": fact}, [
+        Check("unique_dim_load_carrier_id", "dim_load_carriers", "load_carrier_id", unique()),
+        Check("not_null_dim_load_carrier_id", "dim_load_carriers", "load_carrier_id", not_null()),
+        Check("unique_fact_item_id", "fact_processed_items", "item_id", unique()),
+        Check("not_null_fact_item_id", "fact_processed_items", "item_id", not_null()),
         Check("relationship_fact_load_carrier_id", "fact_processed_items", "load_carrier_id",
-              check_relationship(fact, "load_carrier_id", dim, "load_carrier_id"), sum_counts=True),
+              relationship("dim_load_carriers", "load_carrier_id")),
     ])
 
 
+def double_scans(scans: DataFrame) -> DataFrame:
+    """Every copy of the rows that stand more than once.
+
+    Counting hashes first leaves only rows with a repeated hash to be compared column by column.
+    """
+    digest = F.xxhash64(*SCAN_COLUMNS).alias("digest")
+    repeated = scans.select(digest).groupBy("digest").count().where("count > 1").select("digest")
+    copies = scans.select(*SCAN_COLUMNS, digest).join(repeated, "digest", "left_semi").groupBy(*SCAN_COLUMNS).count().where("count > 1")
+    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(*SCAN_COLUMNS)
+
+
 def scan_anomalies(scans: DataFrame) -> DataFrame:
     """One row per raw scan and defect it shows; every copy of a double scan is flagged."""
-    every_col = Window.partitionBy(*[F.col(c) for c in SCAN_COLUMNS])
-    s = scans.select(*SCAN_COLUMNS).withColumn("__copies", F.count(F.lit(1)).over(every_col))
     flags = [
         ("padded_site", F.col("origin_site").rlike("^ | $")),
         ("arrival_before_dispatch", F.col("arrived_timestamp") < F.col("dispatch_timestamp")),
@@ -138,10 +142,10 @@ def scan_anomalies(scans: DataFrame) -> DataFrame:
          & F.col("assessed_grade").isNotNull()),
         ("note_on_cd", F.col("assessed_grade").isin("C", "D") & F.col("quality_note").isNotNull()),
         ("negative_weight", F.col("weight_kg") < 0),
-        ("double_scan", F.col("__copies") > 1),
     ]
     tags = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags]))
-    return s.select("load_carrier_id", "item_id", "loaded_at", F.explode(tags).alias("anomaly"))
+    return scans.select("load_carrier_id", "item_id", "loaded_at", F.explode(tags).alias("anomaly")).unionByName(
+        double_scans(scans).select("load_carrier_id", "item_id", "loaded_at", F.lit("double_scan").alias("anomaly")))
 
 
 def _allowed(grade: Column, source: Column, dest: Column) -> Column:

@@ -36,7 +36,7 @@ def store_raw(ws: Workspace, raw: DataFrame) -> None:
 
 
 def read_raw(ws: Workspace) -> DataFrame:
-    return ws.read(RAW).select(*W.READING_COLUMNS)
+    return ws.read(RAW, W.READINGS_SCHEMA).select(*W.READING_COLUMNS)
 
 
 def upsert_raw(ws: Workspace, batch: DataFrame) -> tuple[DataFrame, list]:
@@ -128,10 +128,6 @@ def responses_flatten_query(spark: SparkSession, folder: str) -> DataFrame:
     return W.flatten_responses(responses)
 
 
-def rejected_responses_query(spark: SparkSession, folder: str) -> DataFrame:
-    return W.rejected_responses(scan_table(spark, folder, "weather_responses", W.RESPONSES_SCHEMA))
-
-
 def extract_load_query(spark: SparkSession, folder: str) -> DataFrame:
     """Stored raw table plus a batch of API responses, landed by keyed upsert."""
     ws = Workspace.fresh(spark, "weather-load")
@@ -197,7 +193,8 @@ def refresh_daily_for(ws: Workspace, batch: DataFrame, dates: list) -> None:
 
 
 def read_daily(ws: Workspace) -> DataFrame:
-    return ws.read(DAILY).where(F.col("min_temp").isNotNull()).select(*W.DAILY_COLUMNS)
+    none = W.fct_weather_daily(W.stg_weather(ws.spark.createDataFrame([], W.READINGS_SCHEMA)))
+    return ws.read(DAILY, none.schema).where(F.col("min_temp").isNotNull()).select(*W.DAILY_COLUMNS)
 
 
 def daily_incremental_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Table storage for the warehouse jobs."""
 
-from quarry.sinks.tables import Workspace, hash_bucket, instant
+from quarry.sinks.buckets import BUCKET, BucketedTable
+from quarry.sinks.tables import Workspace, instant
 
-__all__ = ["Workspace", "hash_bucket", "instant"]
+__all__ = ["BUCKET", "BucketedTable", "Workspace", "instant"]

@@ -14,17 +14,12 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from quarry.session import shared_folder
 
 
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """Stable bucket number of a key, for partitioning keyed tables."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -66,6 +61,11 @@ class Workspace:
         fs.mkdirs(p)
         return self.path(name)
 
+    def size(self, table: str) -> int:
+        """Bytes of the table's files."""
+        p, fs = self._fs(self.path(table))
+        return fs.getContentSummary(p).getLength()
+
     # -- reads -------------------------------------------------------------------
     def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """The table, or an empty frame of ``schema`` (None without one) if missing."""
@@ -130,26 +130,38 @@ class Workspace:
         self.overwrite(df.observe(seen, *[c.alias(name) for name, c in facts.items()]), f"_batches/{table}")
         return self.read(f"_batches/{table}"), seen.get
 
-    # -- marks ---------------------------------------------------------------------
-    def read_mark(self, target: str) -> dt.datetime | None:
-        """The stored high-water mark of ``target`` in UTC, or None before its first run."""
-        if not self.exists(f"_marks/{target}"):
+    # -- notes and marks -------------------------------------------------------------
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file, or None if it is missing."""
+        if not self.exists(name):
             return None
-        p, fs = self._fs(self.path(f"_marks/{target}"))
+        p, fs = self._fs(self.path(name))
         stream = fs.open(p)
         text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         stream.close()
-        return instant(int(text))
+        return text
 
-    def write_mark(self, target: str, mark: dt.datetime) -> None:
-        """Store the mark in a small file that replaces the last one in a single step."""
-        p, fs = self._fs(self.path(f"_marks/{target}"))
-        fresh, _ = self._fs(f"{self.path(f'_marks/{target}')}-{uuid.uuid4().hex[:12]}")
+    def write_note(self, name: str, text: str) -> None:
+        """Store a text in a small file that replaces the last one in a single step."""
+        fresh, fs = self._fs(f"{self.path(name)}-{uuid.uuid4().hex[:12]}")
         out = fs.create(fresh)
-        out.write(bytearray(str((mark - EPOCH) // dt.timedelta(microseconds=1)).encode()))
+        out.write(bytearray(text.encode()))
         out.close()
+        self.swap_in(fresh, name)
+
+    def swap_in(self, fresh, name: str) -> None:
+        """Move a file to ``name`` in one step, over the one that may be there."""
+        p, fs = self._fs(self.path(name))
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         rename = getattr(hadoop, "Options$Rename")
         how = self.spark.sparkContext._gateway.new_array(rename, 1)
         how[0] = rename.OVERWRITE
         hadoop.FileContext.getFileContext(fs.getUri(), self.spark._jsc.hadoopConfiguration()).rename(fresh, p, how)
+
+    def read_mark(self, target: str) -> dt.datetime | None:
+        """The stored high-water mark of ``target`` in UTC, or None before its first run."""
+        text = self.read_note(f"_marks/{target}")
+        return instant(int(text)) if text else None
+
+    def write_mark(self, target: str, mark: dt.datetime) -> None:
+        self.write_note(f"_marks/{target}", str((mark - EPOCH) // dt.timedelta(microseconds=1)))

@@ -23,7 +23,7 @@ def weather_upsert_stream(ws: Workspace, source: str, files_per_batch: int | Non
 
 def scans_latest_table(ws: Workspace) -> LatestTable:
     """Latest raw scan per (pallet, item) under the staging rule; staging cleans it."""
-    return LatestTable(ws, "staging/latest_scans", R.SCAN_KEY, R.scan_order)
+    return LatestTable(ws, "staging/latest_scans", R.SCAN_KEY, R.scan_order, R.SCANS_SCHEMA)
 
 
 def scans_stream_staging(ws: Workspace, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def scans_stream_staging(ws: Workspace, source: str, files_per_batch: int | None
 
 def movies_stream_staging(ws: Workspace, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge streamed listing loads into movie staging: the latest load wins per movie."""
-    table = LatestTable(ws, "staging/latest_listings", ["id"], M.listing_order)
+    table = LatestTable(ws, "staging/latest_listings", ["id"], M.listing_order, M.LISTINGS_SCHEMA)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         table.merge(batch)

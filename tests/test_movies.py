@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.history import run_snapshot, scd2_merge
+from quarry.operators.history import scd2_merge
 from quarry.plans import movies as M, movies_jobs as J, movies_sql as S
 from quarry.sinks import Workspace
 from conftest import duck_rows, rows
@@ -100,14 +100,14 @@ def test_second_refresh_changes_nothing(spark, small):
 
 def test_stored_snapshots_equal_replayed_history(spark, small):
     """One stored run after each of three loads; an older run is refused and a repeated one changes nothing."""
-    ws = Workspace.fresh(spark, "movie-snapshots")
+    history = J.stored_history(Workspace.fresh(spark, "movie-snapshots"))
     listings, details = J._listings(spark, small), J._details(spark, small)
     stamps = J.load_stamps(listings)[:3]
     listings = J._upto(listings, stamps[-1])
     runs = [stamp + J.LOOKUP_DELAY for stamp in stamps]
     for as_of in [*runs, runs[-1]]:
         current = M.dim_movie(M.stg_movies(J._upto(listings, as_of)), M.stg_movie_details(J._upto(details, as_of)))
-        history = run_snapshot(ws, J.HISTORY, current, ["movie_id"], M.SNAPSHOT_CHECKS, as_of, M.SNAPSHOT_META)
-    assert rows(history) == rows(J.movie_history(listings, details))
+        history.run(current, as_of.astimezone(dt.timezone.utc))
+    assert rows(history.read()) == rows(J.movie_history(listings, details))
     with pytest.raises(ValueError, match="older"):
-        run_snapshot(ws, J.HISTORY, current, ["movie_id"], M.SNAPSHOT_CHECKS, runs[0], M.SNAPSHOT_META)
+        history.run(current, runs[0].astimezone(dt.timezone.utc))

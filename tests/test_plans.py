@@ -23,3 +23,15 @@ def test_no_python_in_the_models(spark, small):
 def test_lookback_bounds_reach_the_scan(spark, small):
     p = plan_of(weather_jobs.lookback_query(spark, small))
     assert "GreaterThanOrEqual(time" in p and "LessThan(time" in p
+
+
+def test_checks_scan_their_table_once(spark, small):
+    assert plan_of(returns_jobs.staging_checks_query(spark, small)).count("Scan parquet") == 1
+
+
+def test_double_scans_are_counted_by_hash(spark, small):
+    assert "Window" not in plan_of(returns_jobs.anomalies_query(spark, small))
+
+
+def test_cast_changes_compare_loads_once(spark, small):
+    assert plan_of(movies_jobs.cast_changes_query(spark, small)).count("Window ") == 1
