@@ -6,8 +6,8 @@ here with declared element schemas, so parsing stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql import Column, functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from quarry.functions._util import as_col
 
@@ -41,11 +41,15 @@ def parse_json_array(c, element: DataType, strict: bool = True) -> Column:
     return F.when(is_json_array(col), parsed)
 
 
-def explode_json_array(df: DataFrame, c: str, element: StructType, alias: str = "element",
-                       strict: bool = True) -> DataFrame:
-    """One row per array element; '[]' and NULL give none."""
-    out = df.withColumn(alias, F.explode(parse_json_array(c, element, strict)))
-    return out.drop(c) if alias != c else out
+def json_object(c) -> Column:
+    """The fields of a JSON object as MAP<STRING, STRING>; NULL for any other text.
+
+    The whole text must be one object in strict JSON.  ``from_json`` alone would
+    accept text after it, so the object is read as an array's first element of two.
+    """
+    both = F.from_json(F.concat(F.lit("["), as_col(c), F.lit(',{"end":""}]')), "array<map<string,string>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(both) == 2, both[0])
 
 
 def json_int(field: Column, type_name: str = "bigint") -> Column:
@@ -53,17 +57,6 @@ def json_int(field: Column, type_name: str = "bigint") -> Column:
     return field.cast("string").cast(type_name)
 
 
-def nested_to_json(df: DataFrame) -> DataFrame:
-    """Array, struct and map columns become JSON text; scalars pass through."""
-    out = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (ArrayType, StructType, MapType)):
-            out.append(F.to_json(F.col(f.name), {"ignoreNullFields": "false"}).alias(f.name))
-        else:
-            out.append(F.col(f.name))
-    return df.select(*out)
-
-
 def arrays_equal_length(*cols) -> Column:
     """True when all arrays are non-NULL and have one size."""
     sizes = [F.size(as_col(c)) for c in cols]
@@ -71,16 +64,3 @@ def arrays_equal_length(*cols) -> Column:
     for c, s in zip(cols[1:], sizes[1:]):
         cond = cond & as_col(c).isNotNull() & (s == sizes[0])
     return cond
-
-
-def zip_arrays_to_rows(df: DataFrame, struct_col: str, fields: list[str],
-                       keep: list[str]) -> DataFrame:
-    """Parallel arrays of a struct become one row per position.
-
-    Callers filter unequal lengths first (``arrays_equal_length``); the
-    guard here fails the job rather than padding with NULLs.
-    """
-    arrays = [F.col(f"{struct_col}.{f}") for f in fields]
-    guarded = F.when(arrays_equal_length(*arrays), F.arrays_zip(*[a.alias(f) for a, f in zip(arrays, fields)])
-                     ).otherwise(F.raise_error(F.lit("parallel arrays differ in length")))
-    return df.select(*keep, F.inline(guarded))

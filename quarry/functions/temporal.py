@@ -7,12 +7,6 @@ from pyspark.sql import Column, functions as F
 from quarry.functions._util import as_col
 
 
-def parse_timestamp(c, fmt: str | None = None) -> Column:
-    """Text to a zone-less timestamp."""
-    col = as_col(c)
-    return F.to_timestamp_ntz(col, F.lit(fmt)) if fmt else F.to_timestamp_ntz(col)
-
-
 def parse_date(c) -> Column:
     """'YYYY-MM-DD' text to a date; '' and NULL give NULL, other bad text fails."""
     col = as_col(c)

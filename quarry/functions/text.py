@@ -56,8 +56,3 @@ def title_case(c) -> Column:
 def starts_with_digit(c) -> Column:
     """True when the text starts with an ASCII digit; NULL and '' are false."""
     return F.coalesce(as_col(c).rlike("^[0-9]"), F.lit(False))
-
-
-def has_edge_spaces(c) -> Column:
-    """True when the text has a leading or trailing space character."""
-    return as_col(c).rlike("^ | $")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from quarry.functions import json_object
 from quarry.sources import scan_table
 
 FAILED_REQUESTS_SQL = """
@@ -33,11 +34,13 @@ WHERE reason IS NOT NULL
 """
 
 
-def _graded(requests: DataFrame, source: str, key: str, target: list[str], empty: Column, well_formed: Column) -> DataFrame:
+def _graded(requests: DataFrame, source: str, key: str, target: list[Column], empty: Column, well_formed: Column) -> DataFrame:
+    # whole values as text: equal targets give equal lists
+    target = F.array(*[c.cast("string") for c in target])
     reason = (F.when(~F.col("status_code").eqNullSafe(200), "status").when(empty, "empty")
                .when(~F.coalesce(well_formed, F.lit(False)), "malformed"))
     return requests.select(F.lit(source).alias("source"), F.col(key).alias("request_id"), "status_code", reason.alias("reason"),
-                           F.to_json(F.struct(*target)).alias("target"))
+                           target.alias("target"))
 
 
 def failed_requests(weather: DataFrame, pages: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -47,12 +50,12 @@ def failed_requests(weather: DataFrame, pages: DataFrame, lookups: DataFrame) ->
     even = F.col("hourly.time").isNotNull()
     for values in ("temperature_2m", "relative_humidity_2m", "wind_speed_10m"):
         even = even & F.col(f"hourly.{values}").isNotNull() & (F.size(f"hourly.{values}") == times)
-    fields = F.json_object_keys("body")
+    fields = json_object("body")
     no_body = F.col("body").isNull()
-    requests = _graded(weather, "weather", "response_id", ["station_id", "start_date", "end_date"], F.col("hourly").isNull(), even)
+    requests = _graded(weather, "weather", "response_id", [F.col(c) for c in ("station_id", "start_date", "end_date")], F.col("hourly").isNull(), even)
     requests = requests.unionByName(
-        _graded(pages, "movie_page", "request_id", ["run_at", "page"], no_body, fields.isNotNull())).unionByName(
-        _graded(lookups, "movie_lookup", "request_id", ["movie_id", "endpoint"],
+        _graded(pages, "movie_page", "request_id", [F.unix_micros("run_at"), F.col("page")], no_body, fields.isNotNull())).unionByName(
+        _graded(lookups, "movie_lookup", "request_id", [F.col("movie_id"), F.col("endpoint")],
                 no_body | F.coalesce(F.size(fields) == 0, F.lit(False)), fields.isNotNull()))
     usable = requests.where("reason IS NULL").select("source", "target", F.lit(True).alias("made_up")).distinct()
     return requests.where("reason IS NOT NULL").join(usable, ["source", "target"], "left").select(

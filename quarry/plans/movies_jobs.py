@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quarry.functions import latest_of, utc_date
 from quarry.operators.history import History, scd2_replay
@@ -20,7 +19,6 @@ from quarry.operators.relational import latest_per_key, tiebreak_order
 from quarry.plans import movies as M
 from quarry.sinks import Workspace, instant
 from quarry.sources import scan_table
-from quarry.sources.api import fetch, fetch_urls, land_answers
 
 STG_MOVIES = "staging/stg_movies"
 STG_DETAILS = "staging/stg_movie_details"
@@ -388,93 +386,9 @@ def refresh_query(spark, folder):
                    _credits(spark, folder))
 
 
-# -- API extraction ------------------------------------------------------------------------------
-
-LISTING_RESULT = StructType([f for f in M.LISTINGS_SCHEMA.fields
-                             if f.name not in ("page", "loaded_at", "genre_ids")]
-                            + [StructField("genre_ids", ArrayType(LongType()))])
-DETAIL_RESULT = StructType([
-    StructField("title", StringType()), StructField("release_date", StringType()),
-    StructField("status", StringType()), StructField("runtime", LongType()),
-    StructField("budget", LongType()), StructField("revenue", LongType()),
-    StructField("genres", ArrayType(StructType([StructField("id", LongType()),
-                                                StructField("name", StringType())]))),
-])
-CREDIT_RESULT = StructType([StructField("cast", ArrayType(StructType([
-    StructField("id", LongType()), StructField("name", StringType()),
-    StructField("character", StringType()), StructField("order", LongType())])))])
-WITH_NULLS = {"ignoreNullFields": "false"}
-
-
-def listing_rows(answers: DataFrame) -> DataFrame:
-    """Raw listing rows of the pages (``page``, ``status_code``, ``body``, ``loaded_at``) that succeeded."""
-    results = F.from_json("body", StructType([StructField("results", ArrayType(LISTING_RESULT))]))["results"]
-    rows = answers.where("status_code = 200").select("page", "loaded_at", F.explode(results).alias("r"))
-    return (rows.select("page", "loaded_at", "r.*").withColumn("genre_ids", F.to_json("genre_ids"))
-                .select(*M.LISTINGS_SCHEMA.fieldNames()))
-
-
-def lookup_rows(answers: DataFrame) -> DataFrame:
-    """Details and cast of each movie, from its latest lookups that gave a usable answer.
-
-    ``answers`` has ``movie_id``, ``endpoint`` (``details`` or ``credits``),
-    ``status_code``, ``body`` and ``fetched_at``.  A movie with only one of the two
-    keeps NULLs for the other; one with neither has no row.
-    """
-    def latest(endpoint: str, schema: StructType, usable: str) -> DataFrame:
-        rows = (answers.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
-                       .select("movie_id", "fetched_at", "body", F.from_json("body", schema).alias("r"))
-                       .where(F.col("r")[usable].isNotNull()))
-        return latest_per_key(rows, ["movie_id"], [F.col("fetched_at").desc(), F.col("body")])
-
-    details = latest("details", DETAIL_RESULT, "title").select(
-        "movie_id", "r.title", "r.release_date", "r.status", "r.runtime", "r.budget", "r.revenue",
-        F.to_json("r.genres", WITH_NULLS).alias("genres"), F.col("fetched_at").alias("details_at"))
-    credits = latest("credits", CREDIT_RESULT, "cast").select(
-        "movie_id", F.to_json("r.cast", WITH_NULLS).alias("cast"), F.col("fetched_at").alias("credits_at"))
-    return details.join(credits, "movie_id", "full")
-
-
-def fetch_listing_pages(ws: Workspace, transport, url: str, max_pages: int = 5,
-                        release_from: str | None = None, release_to: str | None = None) -> DataFrame:
-    """Ask for listing pages 1..max_pages by popularity in a release window, land the answers, parse them."""
-    params = {"sort_by": "popularity.desc"}
-    if release_from:
-        params["primary_release_date.gte"] = release_from
-    if release_to:
-        params["primary_release_date.lte"] = release_to
-    pages = ws.spark.range(1, max_pages + 1).select(F.col("id").cast("int").alias("page"))
-    got = fetch(pages, transport, url, {"page": "page"}, params, max_pages)
-    got = got.select("page", F.col("status").alias("status_code"), "body", F.current_timestamp().alias("loaded_at"))
-    return listing_rows(land_answers(ws, got, "landing/movie_pages"))
-
-
-def fetch_details_and_credits(ws: Workspace, listed: DataFrame, transport, details_url: str,
-                              credits_url: str) -> DataFrame:
-    """Look up details and credits of every listed id on executors; a failed lookup drops only that record."""
-    urls = F.array(*[F.struct(F.lit(name).alias("endpoint"), F.format_string(url, F.col("id")).alias("url"))
-                     for name, url in (("details", details_url), ("credits", credits_url))])
-    asked = listed.select("id").where("id IS NOT NULL").distinct().select(
-        F.col("id").alias("movie_id"), F.explode(urls).alias("ask")).select("movie_id", "ask.*")
-    got = fetch_urls(asked, transport, "url").select(
-        "movie_id", "endpoint", F.col("status").alias("status_code"), "body", F.current_timestamp().alias("fetched_at"))
-    return lookup_rows(land_answers(ws, got, "landing/movie_lookups"))
-
-
 def genre_performance_query(spark, folder):
     """The movie marts by genre and release year."""
     details = _details(spark, folder)
     staged = M.stg_movie_details(details)
     return M.genre_performance(M.bridge_movie_genre(details), M.dim_movie(M.stg_movies(_listings(spark, folder)), staged),
                                M.fact_movie_financials(staged), M.dim_genres(details))
-
-
-def listing_replay_query(spark, folder):
-    """Raw listing rows of every run, from the recorded page answers."""
-    return listing_rows(scan_table(spark, folder, "movie_api_pages").withColumnRenamed("run_at", "loaded_at"))
-
-
-def lookup_replay_query(spark, folder):
-    """Details and cast of every listed movie, from the recorded lookup answers."""
-    listed = _listings(spark, folder).select(F.col("id").alias("movie_id")).distinct()
-    return lookup_rows(scan_table(spark, folder, "movie_api_lookups").join(listed, "movie_id", "left_semi"))

@@ -1,6 +1,7 @@
 """Table storage for the warehouse jobs."""
 
+from quarry.sinks.batches import Batches
 from quarry.sinks.buckets import BUCKET, BucketedTable
 from quarry.sinks.tables import Workspace, instant
 
-__all__ = ["BUCKET", "BucketedTable", "Workspace", "instant"]
+__all__ = ["BUCKET", "Batches", "BucketedTable", "Workspace", "instant"]

@@ -110,15 +110,16 @@ class Workspace:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(table))
 
-    def replace_partitions(self, df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    def replace_partitions(self, df: DataFrame, table: str, partition_by: Sequence[str], cluster: bool = True) -> None:
         """Replace exactly the partitions present in ``df``; others stay untouched.
 
-        ``df`` may read the table itself.
+        ``df`` may read the table itself.  Rows of a single partition need no
+        ``cluster``-ing: every task then writes one file as it is.
         """
-        if not self.exists(table):
+        if not self.exists(table) and cluster:
             self.overwrite(df, table, partition_by)
             return
-        (self._cluster(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        ((self._cluster(df, partition_by) if cluster else df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*partition_by).parquet(self.path(table)))
 
     def keep_batch(self, df: DataFrame, table: str, **facts: Column) -> tuple[DataFrame, dict]:

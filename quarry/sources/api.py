@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from quarry.sinks import Workspace
+from quarry.sinks import Batches, Workspace
 
 # Executors may not have this package installed: ship this module's code (the
 # request loop and the transports) by value with each task.
@@ -89,9 +89,11 @@ def fetch_urls(requests: DataFrame, transport, url_col: str, partitions: int | N
 
 
 def land_answers(ws: Workspace, answers: DataFrame, table: str) -> DataFrame:
-    """Store the answers as they came, before anything parses them, and read them back.
+    """Store the answers as they came, before anything parses them, and read these back.
 
     Later steps read the stored rows, so no action calls the API again.
     """
-    ws.append(answers, table)
-    return ws.read(table)
+    batches = Batches(ws, table)
+    stored = batches.append(answers, table)
+    batches.commit()
+    return stored
