@@ -159,6 +159,16 @@ class Workspace:
         how[0] = rename.OVERWRITE
         hadoop.FileContext.getFileContext(fs.getUri(), self.spark._jsc.hadoopConfiguration()).rename(fresh, p, how)
 
+    def swap_folder(self, fresh: str, name: str) -> None:
+        """Put a finished folder in the place of ``name``; the one that was there stays beside it under another name."""
+        (new, fs), (p, _) = self._fs(self.path(fresh)), self._fs(self.path(name))
+        if fs.exists(p):
+            old, _ = self._fs(f"{self.path(name)}-replaced-{uuid.uuid4().hex[:12]}")
+            if not fs.rename(p, old):
+                raise OSError(f"can't move {p}")
+        if not fs.rename(new, p):
+            raise OSError(f"can't move {new} to {p}")
+
     def read_mark(self, target: str) -> dt.datetime | None:
         """The stored high-water mark of ``target`` in UTC, or None before its first run."""
         text = self.read_note(f"_marks/{target}")

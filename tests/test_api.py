@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import api_failures, movies_api, weather_jobs
 from quarry.sinks import Workspace
+from quarry.sources.listings import listing_source
 
 # executors can't import test modules: send the functions below by value
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,6 +49,15 @@ def test_failed_page_and_lookups_drop_only_their_rows(spark):
         (1, True, True), (2, True, True), (3, False, True), (4, True, False)]
 
 
+def test_data_source_gives_the_fetched_listings(spark):
+    spark.dataSource.register(listing_source(movie_api, movies_api.M.LISTINGS_SCHEMA))
+    fetched = movies_api.fetch_listing_pages(Workspace.fresh(spark, "test-source"), movie_api, "list", max_pages=4)
+    for step in (1, 3):
+        read = spark.read.format("movie_listings").options(url="list", pages=4, pages_per_task=step).load()
+        assert read.schema == fetched.schema and read.rdd.getNumPartitions() == -(-4 // step)
+        assert sorted(map(str, read.drop("loaded_at").collect())) == sorted(map(str, fetched.drop("loaded_at").collect()))
+
+
 def test_later_runs_ask_only_for_what_failed(spark, tmp_path):
     """The API notes every call; movie 2's details work from the second attempt on."""
     calls = tmp_path / "calls"
