@@ -267,3 +267,20 @@ def genre_performance(bridge: DataFrame, dim: DataFrame, fact: DataFrame, genres
     return sums.join(names, "genre_id", "left").select(
         "genre_id", "release_year", "genre_name", "movies", "priced_movies", "budget", "revenue",
         gain.alias("profit"), roi.alias("roi_percentage"))
+
+
+def changes_between(history: DataFrame, start, end) -> DataFrame:
+    """Movies that are new at ``end`` or whose versions at the two instants differ in a versioned column.
+
+    One pass over the history: each movie's version at either instant is picked while grouping.
+    """
+    live = lambda t: (F.col("valid_from") <= F.lit(t)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(t)))
+    version = F.struct("title", *SNAPSHOT_CHECKS)
+    both = history.where(live(start) | live(end)).groupBy("movie_id").agg(
+        F.any_value(F.when(live(start), version), ignoreNulls=True).alias("old"),
+        F.any_value(F.when(live(end), version), ignoreNulls=True).alias("new"))
+    checked = lambda v: F.struct(*[F.col(f"{v}.{c}") for c in SNAPSHOT_CHECKS])
+    changed = F.col("old").isNull() | ~checked("old").eqNullSafe(checked("new"))
+    return both.where(F.col("new").isNotNull() & changed).select(
+        "movie_id", F.col("old").isNull().alias("is_new"), "new.title",
+        *[F.col(f"{v}.{c}").alias(f"{v}_{c}") for c in ("popularity", "release_status", "release_date") for v in ("old", "new")])

@@ -392,3 +392,9 @@ def genre_performance_query(spark, folder):
     staged = M.stg_movie_details(details)
     return M.genre_performance(M.bridge_movie_genre(details), M.dim_movie(M.stg_movies(_listings(spark, folder)), staged),
                                M.fact_movie_financials(staged), M.dim_genres(details))
+
+
+def changes_between_query(spark, folder, start=dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc),
+                          end=dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)):
+    """What changed in the movie catalogue between two instants, from the movie history."""
+    return M.changes_between(movie_history(_listings(spark, folder), _details(spark, folder)), start, end)

@@ -249,3 +249,14 @@ SELECT genre_id, release_year, genre_name, movies, priced_movies, budget, revenu
        CASE WHEN budget > 0 THEN sign(revenue - budget) * ((abs(revenue - budget) * 20000 + budget) // (2 * budget)) / 100 END AS roi_percentage
 FROM sums LEFT JOIN (SELECT genre_id, min(genre_name) AS genre_name FROM ({GENRES_SQL}) GROUP BY genre_id) USING (genre_id)
 """
+
+CHANGES_BETWEEN_SQL = f"""
+WITH history AS ({MOVIE_HISTORY_SQL}),
+old AS (SELECT * FROM history WHERE valid_from <= '2026-03-01 00:00:00+00' AND (valid_to IS NULL OR valid_to > '2026-03-01 00:00:00+00')),
+fresh AS (SELECT * FROM history WHERE valid_from <= '2026-03-08 00:00:00+00' AND (valid_to IS NULL OR valid_to > '2026-03-08 00:00:00+00'))
+SELECT movie_id, old.movie_id IS NULL AS is_new, fresh.title, old.popularity, fresh.popularity, old.release_status, fresh.release_status,
+       old.release_date, fresh.release_date
+FROM fresh LEFT JOIN old USING (movie_id)
+WHERE old.movie_id IS NULL OR (old.popularity, old.release_status, old.release_date)
+      IS DISTINCT FROM (fresh.popularity, fresh.release_status, fresh.release_date)
+"""

@@ -10,6 +10,8 @@ partial aggregation, so no task receives a whole pallet.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import (DoubleType, StringType, StructField, StructType,
                                TimestampNTZType, TimestampType)
@@ -273,3 +275,24 @@ def quality_loss(stg: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("items"), F.count("steps").alias("graded_items"),
         F.count_if(F.col("steps") > 0).alias("downgraded_items"), F.avg("steps").alias("avg_steps_lost"),
         F.sum(F.when(F.col("steps") > 0, F.col("weight_kg").cast("decimal(28,10)"))).cast("double").alias("downgraded_weight_kg"))
+
+
+def status_times(history: DataFrame, newest_load: dt.datetime | None) -> DataFrame:
+    """How long pallets stay in a status, per site, from their versions.
+
+    Versions in a row with the same status are one stay, which counts for the site
+    of its last version.  Open stays are measured up to ``newest_load``.
+    """
+    order = Window.partitionBy("load_carrier_id").orderBy("valid_from")
+    status = F.struct("carrier_status")
+    starts = F.when(F.lag(status).over(order).eqNullSafe(status), 0).otherwise(1)
+    stays = (history.withColumn("starts", starts).withColumn("stay", F.sum("starts").over(order))
+             .groupBy("load_carrier_id", "stay", "carrier_status").agg(
+                 F.min("valid_from").alias("start"), F.max_by(F.struct("valid_to", "site"), "valid_from").alias("last")))
+    hours = lambda start, end: (F.unix_micros(end) - F.unix_micros(start)) / 3.6e9
+    ended = F.col("last.valid_to").isNotNull()
+    length = F.when(ended, hours("start", F.col("last.valid_to")))
+    return stays.groupBy(F.col("last.site").alias("site"), "carrier_status").agg(
+        F.count_if(ended).alias("ended_stays"), F.avg(length).alias("avg_hours"), F.max(length).alias("max_hours"),
+        F.count_if(~ended).alias("open_stays"),
+        F.max(F.when(~ended, hours("start", F.lit(newest_load).cast("timestamp")))).alias("longest_open_hours"))

@@ -206,3 +206,18 @@ SELECT site, source_channel, destination_channel, count(*) AS items, count(steps
        sum(weight_kg) FILTER (steps > 0) AS downgraded_weight_kg
 FROM graded GROUP BY ALL
 """
+
+STATUS_TIMES_SQL = f"""
+WITH history AS ({PALLET_HISTORY_SQL}),
+marked AS (SELECT *, (lag(carrier_status) OVER w IS DISTINCT FROM carrier_status OR row_number() OVER w = 1)::INT AS starts
+           FROM history WINDOW w AS (PARTITION BY load_carrier_id ORDER BY valid_from)),
+stays AS (SELECT *, sum(starts) OVER (PARTITION BY load_carrier_id ORDER BY valid_from) AS stay FROM marked),
+ends AS (SELECT carrier_status, min(valid_from) AS start, arg_max(struct_pack(valid_to, site), valid_from) AS last
+         FROM stays GROUP BY load_carrier_id, stay, carrier_status)
+SELECT last.site AS site, carrier_status, count(last.valid_to) AS ended_stays,
+       avg(epoch_us(last.valid_to) - epoch_us(start)) / 3.6e9 AS avg_hours, max(epoch_us(last.valid_to) - epoch_us(start)) / 3.6e9 AS max_hours,
+       count(*) - count(last.valid_to) AS open_stays,
+       max(CASE WHEN last.valid_to IS NULL THEN epoch_us((SELECT max(loaded_at) FROM inbound_scans)) - epoch_us(start) END) / 3.6e9
+         AS longest_open_hours
+FROM ends GROUP BY last.site, carrier_status
+"""

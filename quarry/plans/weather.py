@@ -222,27 +222,55 @@ def daily_by_location(daily: DataFrame, stations: DataFrame) -> DataFrame:
         "station_id", "report_date", "station_name", "lat", "lon", *DAILY_COLUMNS[2:])
 
 
-def backfill_ranges(raw: DataFrame, stations: DataFrame) -> DataFrame:
-    """Date ranges to request again: consecutive days on which a station lacks hourly temperatures.
+def hours_with_temperature() -> Column:
+    """Aggregate: a bit for each hour of the day that has a temperature."""
+    return F.bit_or(F.when(nan_to_null("temperature_2m").isNotNull(), F.expr("shiftleft(1, hour(time))")))
+
+
+def missing_hours(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Days on which a station lacks hourly temperatures: ``missing`` has a bit for each such hour.
 
-    A station's history runs from its first to its last stored hour.  Stations
-    without coordinates can't be requested and are left out.
+    A station's history runs from its first to its last stored hour.  Days in a
+    row share their ``start_date`` and ``end_date``.  Stations without coordinates
+    can't be requested and are left out.
     """
     hour = F.hour("time")
-    seen = F.bit_or(F.when(F.col("temperature_2m").isNotNull(), F.expr("shiftleft(1, hour(time))")))
     days = raw.where("time IS NOT NULL").groupBy("station_id", F.to_date("time").alias("day")).agg(
-        F.bit_count(seen).alias("present"), F.min(hour).alias("from_hour"), F.max(hour).alias("to_hour"))
+        hours_with_temperature().alias("present"), F.min(hour).alias("from_hour"), F.max(hour).alias("to_hour"))
     spans = days.groupBy("station_id").agg(
         F.min(F.struct("day", "from_hour")).alias("first"), F.max(F.struct("day", "to_hour")).alias("last"))
     wanted = stations.where("lat IS NOT NULL AND lon IS NOT NULL").select("station_id", "lat", "lon").join(spans, "station_id")
     calendar = wanted.select("*", F.explode(F.sequence("first.day", "last.day")).alias("day"))
     start = F.when(F.col("day") == F.col("first.day"), F.col("first.from_hour")).otherwise(0)
     end = F.when(F.col("day") == F.col("last.day"), F.col("last.to_hour")).otherwise(23)
-    missing = end - start + 1 - F.coalesce("present", F.lit(0))
+    spanned = F.call_function("shiftleft", F.lit(1), end + 1) - F.call_function("shiftleft", F.lit(1), start)
+    missing = spanned.bitwiseAND(F.bitwise_not(F.coalesce("present", F.lit(0))))
     gaps = calendar.join(days.select("station_id", "day", "present"), ["station_id", "day"], "left").select(
-        "station_id", "lat", "lon", "day", missing.alias("missing")).where("missing > 0")
+        "station_id", "lat", "lon", "day", missing.alias("missing")).where("missing <> 0")
     # days in a row keep the same distance to their rank
     rank = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
-    return gaps.withColumn("run", F.date_sub("day", rank)).groupBy("station_id", "lat", "lon", "run").agg(
-        F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.sum("missing").alias("missing_hours")).select(
-        "station_id", "start_date", "end_date", "lat", "lon", "missing_hours")
+    run = Window.partitionBy("station_id", "run")
+    return gaps.withColumn("run", F.date_sub("day", rank)).select(
+        "station_id", "lat", "lon", "day", "missing", F.min("day").over(run).alias("start_date"), F.max("day").over(run).alias("end_date"))
+
+
+def backfill_ranges(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Date ranges to request again: consecutive days on which a station lacks hourly temperatures."""
+    return missing_hours(raw, stations).groupBy("station_id", "start_date", "end_date", "lat", "lon").agg(
+        F.sum(F.bit_count("missing")).alias("missing_hours"))
+
+
+def comfort_report(hourly: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and comfort class: readings, their share, and the longest spell without a missing hour."""
+    order = Window.partitionBy("station_id").orderBy("weather_timestamp")
+    before = F.lag(F.struct("comfort_status", F.expr("weather_timestamp + INTERVAL 1 HOUR").alias("next"))).over(order)
+    goes_on = before.eqNullSafe(F.struct("comfort_status", F.col("weather_timestamp").alias("next")))
+    spells = (hourly.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("spell", F.sum("starts").over(order))
+              .groupBy("station_id", "comfort_status", "spell").agg(F.count(F.lit(1)).alias("n"), F.min("weather_timestamp").alias("start")))
+    # the longest spell, and the earliest of these
+    classes = spells.groupBy("station_id", "comfort_status").agg(
+        F.sum("n").alias("readings"), F.min(F.struct((-F.col("n")).alias("less"), "start")).alias("best"))
+    share = F.col("readings") / F.sum("readings").over(Window.partitionBy("station_id"))
+    return classes.withColumn("share", share).join(stations.select("station_id", "station_name"), "station_id", "left").select(
+        "station_id", "comfort_status", "station_name", "readings", "share", (-F.col("best.less")).alias("longest_spell"),
+        F.col("best.start").alias("spell_start"))

@@ -22,6 +22,7 @@ RAW = "raw/weather_readings"
 DAILY = "marts/fct_weather_daily"
 HOURLY = "marts/fct_weather"
 QUARANTINE = "quarantine/weather_responses"
+GAPS = "planning/weather_gaps"
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +98,38 @@ def backfill_query(spark: SparkSession, folder: str) -> DataFrame:
     return W.backfill_ranges(W.latest_readings(_readings(spark, folder)), scan_table(spark, folder, "weather_stations"))
 
 
+def backfill(ws: Workspace, responses: DataFrame, stations: DataFrame) -> DataFrame:
+    """Land the answers for the hours missing from the raw table, and report what each range got back.
+
+    Only planned days are taken from the answers.  The daily table follows for the
+    days touched.  Landing the same answers again changes nothing.
+    """
+    ws.overwrite(W.missing_hours(read_raw(ws), stations), GAPS)
+    gaps = ws.read(GAPS)
+    asked = responses.withColumn("day", F.explode(F.sequence("start_date", "end_date"))).join(
+        gaps, ["station_id", "day"], "left_semi").select("response_id").distinct()
+    rows = W.response_readings(responses.join(asked, "response_id", "left_semi")).withColumn("day", F.to_date("time"))
+    batch, dates = upsert_raw(ws, rows.join(gaps, ["station_id", "day"], "left_semi").select(*W.READING_COLUMNS))
+    if dates:
+        refresh_daily_for(ws, batch, dates)
+    present = read_raw(ws).groupBy("station_id", F.to_date("time").alias("day")).agg(W.hours_with_temperature().alias("present"))
+    filled = F.bit_count(F.col("missing").bitwiseAND(F.coalesce("present", F.lit(0))))
+    return gaps.join(present, ["station_id", "day"], "left").groupBy("station_id", "start_date", "end_date").agg(
+        F.sum(F.bit_count("missing")).alias("missing_hours"), F.sum(filled).alias("filled_hours"))
+
+
+def backfill_run_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfill of the stored history from the recorded API answers."""
+    ws = Workspace.fresh(spark, "weather-backfill")
+    store_raw(ws, W.latest_readings(_readings(spark, folder)))
+    return backfill(ws, scan_table(spark, folder, "weather_responses", W.RESPONSES_SCHEMA), scan_table(spark, folder, "weather_stations"))
+
+
+def comfort_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations by comfort: how much of the time each class takes, and its longest spell."""
+    return W.comfort_report(W.fct_weather(stg_weather_query(spark, folder)), scan_table(spark, folder, "weather_stations"))
+
+
 def stg_weather_query(spark: SparkSession, folder: str) -> DataFrame:
     return W.stg_weather(W.latest_readings(_readings(spark, folder)))
 

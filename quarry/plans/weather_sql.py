@@ -163,3 +163,30 @@ SELECT station_id, min(day) AS start_date, max(day) AS end_date, lat, lon, sum(m
 FROM runs JOIN weather_stations USING (station_id) WHERE lat IS NOT NULL AND lon IS NOT NULL
 GROUP BY station_id, lat, lon, run
 """
+
+
+# Missing hours of the planned ranges, and how many of them have a temperature once all answers are landed.
+BACKFILL_RESULT_SQL = f"""
+WITH raw AS (SELECT station_id, date_trunc('hour', time) AS h, temperature_2m FROM ({LATEST_READINGS_SQL})),
+hours AS (
+  SELECT station_id, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM raw GROUP BY station_id),
+gaps AS (SELECT * FROM hours ANTI JOIN (SELECT * FROM raw WHERE temperature_2m IS NOT NULL) USING (station_id, h)),
+landed AS (SELECT DISTINCT station_id, date_trunc('hour', time) AS h FROM ({LANDED_READINGS_SQL})
+           WHERE temperature_2m IS NOT NULL AND NOT isnan(temperature_2m))
+SELECT r.station_id, start_date, end_date, missing_hours, count(landed.h) AS filled_hours
+FROM ({BACKFILL_RANGES_SQL}) r JOIN gaps g ON g.station_id = r.station_id AND g.h::DATE BETWEEN start_date AND end_date
+LEFT JOIN landed ON landed.station_id = g.station_id AND landed.h = g.h
+GROUP BY ALL
+"""
+
+COMFORT_REPORT_SQL = f"""
+WITH hourly AS (SELECT station_id, weather_timestamp AS t, comfort_status FROM ({HOURLY_COMFORT_SQL})),
+marked AS (SELECT *, coalesce(lag(comfort_status) OVER w = comfort_status AND lag(t) OVER w + INTERVAL 1 HOUR = t, false) AS goes_on
+           FROM hourly WINDOW w AS (PARTITION BY station_id ORDER BY t)),
+spells AS (SELECT *, sum((NOT goes_on)::INT) OVER (PARTITION BY station_id ORDER BY t) AS spell FROM marked),
+sizes AS (SELECT station_id, comfort_status, count(*) AS n, min(t) AS start FROM spells GROUP BY station_id, comfort_status, spell),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY station_id, comfort_status ORDER BY n DESC, start) AS place,
+                  sum(n) OVER (PARTITION BY station_id, comfort_status) AS readings, sum(n) OVER (PARTITION BY station_id) AS whole FROM sizes)
+SELECT station_id, comfort_status, station_name, readings, readings / whole AS share, n AS longest_spell, start AS spell_start
+FROM ranked LEFT JOIN weather_stations USING (station_id) WHERE place = 1
+"""

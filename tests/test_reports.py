@@ -3,8 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.plans import api_failures, movies_jobs, movies_sql, returns, returns_jobs, returns_sql, weather, weather_jobs, weather_sql
+from quarry.plans import api_failures, inventory, movies_jobs, movies_sql, returns, returns_jobs, returns_sql, weather, weather_jobs, weather_sql
+from quarry.sinks import Workspace
+from quarry.sources import scan_table
 from conftest import duck_rows, rows
 
 
@@ -13,7 +16,11 @@ from conftest import duck_rows, rows
     (movies_jobs.genre_performance_query, movies_sql.GENRE_PERFORMANCE_SQL),
     (returns_jobs.quality_loss_query, returns_sql.QUALITY_LOSS_SQL),
     (weather_jobs.backfill_query, weather_sql.BACKFILL_RANGES_SQL),
-], ids=["failed requests", "genres", "quality loss", "backfill"])
+    (weather_jobs.backfill_run_query, weather_sql.BACKFILL_RESULT_SQL),
+    (weather_jobs.comfort_report_query, weather_sql.COMFORT_REPORT_SQL),
+    (returns_jobs.status_times_query, returns_sql.STATUS_TIMES_SQL),
+    (movies_jobs.changes_between_query, movies_sql.CHANGES_BETWEEN_SQL),
+], ids=["failed requests", "genres", "quality loss", "backfill plan", "backfill", "comfort", "status times", "movie changes"])
 def test_report_equals_sql(spark, small, query, sql):
     assert rows(query(spark, small)) == duck_rows(small, sql)
 
@@ -36,3 +43,23 @@ def test_backfill_joins_days_in_a_row(spark):
     stations = spark.createDataFrame([("s", 1.0, 2.0), ("t", 1.0, 2.0), ("nowhere", None, 2.0)], "station_id string, lat double, lon double")
     assert list(map(tuple, weather.backfill_ranges(raw, stations).collect())) == [
         ("s", dt.date(2026, 1, 1), dt.date(2026, 1, 4), 1.0, 2.0, 1 + 24 + 24 + 1)]
+
+
+def test_second_backfill_changes_nothing(spark, small):
+    ws = Workspace.fresh(spark, "test-backfill")
+    readings, responses, stations = (scan_table(spark, small, f"weather_{t}") for t in ("readings", "responses", "stations"))
+    weather_jobs.store_raw(ws, weather.latest_readings(readings))
+    first = weather_jobs.backfill(ws, responses, stations).agg(F.sum("missing_hours"), F.sum("filled_hours")).first()
+    before = rows(weather_jobs.read_raw(ws)), rows(weather_jobs.read_daily(ws))
+    second = weather_jobs.backfill(ws, responses, stations).agg(F.sum("missing_hours"), F.sum("filled_hours")).first()
+    assert (rows(weather_jobs.read_raw(ws)), rows(weather_jobs.read_daily(ws))) == before
+    assert first[1] > 0 and second[0] == first[0] - first[1] and second[1] == 0
+
+
+def test_failed_export_leaves_the_last_report(spark):
+    ws = Workspace.fresh(spark, "test-export")
+    report = spark.createDataFrame([("a",), ("b",)], "c string")
+    assert inventory.export_report(ws, report) == 2 == inventory.export_report(ws, report)
+    with pytest.raises(Exception, match="stop"):
+        inventory.export_report(ws, report.select(F.raise_error(F.lit("stop")).cast("string").alias("c")))
+    assert spark.read.option("header", True).csv(ws.path(inventory.REPORT)).count() == 2
