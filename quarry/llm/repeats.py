@@ -1,6 +1,7 @@
 """Removal of long strings that an earlier document already holds.
 
-Any string of 50 bytes holds an anchor: the 24 bytes with the smallest hash in
+A text that an earlier document has as well goes as a whole.  In the others, any
+string of 50 bytes holds an anchor: the 24 bytes with the smallest hash in
 it.  Equal strings have equal anchors, so only the surroundings of anchors that
 occur in several documents can repeat.  Equal surroundings are merged, and each
 task sorts the suffixes of its share into an array with common-prefix lengths.
@@ -14,10 +15,12 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -106,20 +109,39 @@ def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def _shared_anchors(blocks: DataFrame, length: int, shares: int) -> DataFrame:
-    """``block`` and ``keys``: the anchors of each block of texts that occur in several texts.
+def exact_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``digest`` and ``size`` of the texts that a document with a smaller id has as well."""
+    marked = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").cast("long").alias("size"))
+    groups = marked.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return marked.join(groups.select("digest", "first"), "digest").where("first < doc_id").select("doc_id", "digest", "size")
+
+
+def _without(texts: pa.Table, copies: pa.Table) -> pa.Table:
+    """The rows of a block that are no copies of earlier texts."""
+    known = set(zip(copies["doc_id"].to_pylist(), copies["digest"].to_pylist(), strict=True))
+    if not known:
+        return texts
+    ids = {doc_id for doc_id, _ in known}
+    return texts.filter(pa.array([doc_id not in ids or (doc_id, sha256(text.as_py()).digest()) not in known
+                                  for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"], strict=True)], pa.bool_()))
+
+
+def _shared_anchors(blocks: DataFrame, copies: DataFrame, length: int, shares: int) -> DataFrame:
+    """``block`` and ``keys``: the anchors of each block of texts that occur in several texts, copies left out.
 
     Anchors travel as packed 32-bit remainders.  A share holds a few million, so
     one in a thousand looks shared by chance; that costs work, but changes no result.
     """
-    def mark(table: pa.Table) -> pa.Table:
-        found = [np.unique(anchors(t.as_py(), length)[0]) for t in table["text"]]
+    def mark(table: pa.Table, copies: pa.Table) -> pa.Table:
+        table = _without(table, copies)
+        found = [np.unique(anchors(t.as_py(), length)[0]) for t in table["text"]] or [np.zeros(0, np.int64)]
         values, counts = np.unique(np.concatenate(found), return_counts=True)
         # twice what several texts of this block hold
         keys = np.sort(anchor_keys(np.repeat(values, np.minimum(counts, 2)), shares))
         share, first = np.unique(keys >> np.uint64(32), return_index=True)
         packed = [part.astype(np.uint32).tobytes() for part in np.split(keys, first[1:])] if len(keys) else []
-        return pa.table({"block": pa.repeat(table["block"][0], len(share)), "share": share.astype(np.int64),
+        block = table["block"][0] if len(share) else pa.scalar(0, pa.int64())
+        return pa.table({"block": pa.repeat(block, len(share)), "share": share.astype(np.int64),
                          "anchors": pa.array(packed, pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
@@ -129,8 +151,8 @@ def _shared_anchors(blocks: DataFrame, length: int, shares: int) -> DataFrame:
         keys = [(np.intersect1d(row, shared) + share).tobytes() for row in rows]
         return pa.table({"block": table["block"], "keys": pa.array(keys, pa.binary())})
 
-    return blocks.groupBy("block").applyInArrow(mark, "block long, share long, anchors binary").groupBy("share").applyInArrow(
-        compare, "block long, keys binary")
+    return blocks.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(
+        mark, "block long, share long, anchors binary").groupBy("share").applyInArrow(compare, "block long, keys binary")
 
 
 def anchor_keys(hashes: np.ndarray, shares: int) -> np.ndarray:
@@ -151,10 +173,14 @@ def find_repeats(docs: DataFrame, length: int = 50, ws: Workspace | None = None,
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     shares = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(shares)))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("block")
+    ws.overwrite(exact_copies(texts), "copies")
+    copied = ws.read("copies")
+    blocks, copies = texts.select("*", block), copied.select("doc_id", "digest", block)
 
     def surround(texts: pa.Table, shared: pa.Table) -> pa.Table:
-        known = np.frombuffer(b"".join(shared["keys"].to_pylist()), np.uint64)
+        known = np.frombuffer(b"".join(shared["keys"].drop_null().to_pylist()), np.uint64)
+        texts = _without(texts, shared.filter(pc.is_valid(shared["digest"])))
         ids = texts["doc_id"].to_numpy()
         found = []
         for row in np.argsort(ids, kind="stable").tolist():
@@ -182,7 +208,8 @@ def find_repeats(docs: DataFrame, length: int = 50, ws: Workspace | None = None,
                         ["anchor", "piece", "doc_id", "start", "around", "latest"])
 
     # the first row of a piece in its block, that of the earliest document, carries the text
-    ws.overwrite(blocks.groupBy("block").cogroup(_shared_anchors(blocks, length, shares).groupBy("block")).applyInArrow(
+    shared = _shared_anchors(blocks, copies, length, shares).unionByName(copies, allowMissingColumns=True)
+    ws.overwrite(blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         surround, "anchor long, piece long, doc_id long, start long, around binary, latest long"), "surroundings")
     places = ws.read("surroundings")
     pieces = places.where("around IS NOT NULL").select("anchor", "piece", "doc_id", "latest", "around")
@@ -210,8 +237,9 @@ def find_repeats(docs: DataFrame, length: int = 50, ws: Workspace | None = None,
 
     repeats = pieces.select(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"), "*").groupBy("task").applyInArrow(
         scan, "anchor long, piece long, first long, past long, after long")
-    return places.select("anchor", "piece", "doc_id", "start").join(repeats, ["anchor", "piece"]).where("after < doc_id").select(
+    found = places.select("anchor", "piece", "doc_id", "start").join(repeats, ["anchor", "piece"]).where("after < doc_id").select(
         "doc_id", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("past")).alias("past"))
+    return found.unionByName(copied.where(F.col("size") >= length).select("doc_id", F.lit(0).cast("long").alias("first"), F.col("size").alias("past")))
 
 
 def cut_ranges(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
