@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are read and written in UTC,
@@ -47,3 +50,19 @@ def shared_folder(spark: SparkSession) -> str:
         path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """While in force, every finished query frees the disk that its shuffles took.
+
+    For steps whose results are stored: nothing reads their shuffle files again,
+    yet they would stay until the driver next collects its garbage.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
