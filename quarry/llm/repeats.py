@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh3_64_intdigest
 
+from quarry.session import freed_shuffles
 from quarry.sinks import Workspace
 from quarry.sources import scan_table
 
@@ -174,7 +175,8 @@ def find_repeats(docs: DataFrame, length: int = 50, ws: Workspace | None = None,
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     shares = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("block")
-    ws.overwrite(exact_copies(texts), "copies")
+    with freed_shuffles(docs.sparkSession):
+        ws.overwrite(exact_copies(texts), "copies")
     copied = ws.read("copies")
     blocks, copies = texts.select("*", block), copied.select("doc_id", "digest", block)
 
@@ -209,8 +211,10 @@ def find_repeats(docs: DataFrame, length: int = 50, ws: Workspace | None = None,
 
     # the first row of a piece in its block, that of the earliest document, carries the text
     shared = _shared_anchors(blocks, copies, length, shares).unionByName(copies, allowMissingColumns=True)
-    ws.overwrite(blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        surround, "anchor long, piece long, doc_id long, start long, around binary, latest long"), "surroundings")
+    found = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+        surround, "anchor long, piece long, doc_id long, start long, around binary, latest long")
+    with freed_shuffles(docs.sparkSession):
+        ws.overwrite(found, "surroundings")
     places = ws.read("surroundings")
     pieces = places.where("around IS NOT NULL").select("anchor", "piece", "doc_id", "latest", "around")
     tasks = max(1, math.ceil(pieces.count() / task_texts))
@@ -237,9 +241,9 @@ def find_repeats(docs: DataFrame, length: int = 50, ws: Workspace | None = None,
 
     repeats = pieces.select(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"), "*").groupBy("task").applyInArrow(
         scan, "anchor long, piece long, first long, past long, after long")
-    found = places.select("anchor", "piece", "doc_id", "start").join(repeats, ["anchor", "piece"]).where("after < doc_id").select(
+    gone = places.select("anchor", "piece", "doc_id", "start").join(repeats, ["anchor", "piece"]).where("after < doc_id").select(
         "doc_id", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("past")).alias("past"))
-    return found.unionByName(copied.where(F.col("size") >= length).select("doc_id", F.lit(0).cast("long").alias("first"), F.col("size").alias("past")))
+    return gone.unionByName(copied.where(F.col("size") >= length).select("doc_id", F.lit(0).cast("long").alias("first"), F.col("size").alias("past")))
 
 
 def cut_ranges(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -261,8 +265,12 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Null texts are empty.  Rows without an id stay whole and repeat nothing;
     rows that share an id are one document and don't repeat each other.
     """
-    ranges = find_repeats(docs, length).distinct().groupBy(F.col("doc_id").alias("cut_id")).agg(
+    ws = Workspace.fresh(docs.sparkSession, "repeats")
+    found = find_repeats(docs, length, ws).distinct().groupBy(F.col("doc_id").alias("cut_id")).agg(
         F.collect_list(F.struct("first", "past")).alias("ranges"))
+    with freed_shuffles(docs.sparkSession):
+        ws.overwrite(found, "ranges")
+    ranges = ws.read("ranges")
 
     @F.pandas_udf("struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
