@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
+from functools import cached_property
 from typing import NamedTuple
 
 import pandas as pd
@@ -24,7 +27,7 @@ ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW = set("script style textarea title noscript iframe template svg math".split())
+RAW = set("script style textarea title noscript iframe template svg annotation annotation-xml".split())
 BLOCKS = set("address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 CONTAINERS = set("article body div main section td".split())
@@ -35,12 +38,14 @@ NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs c
             "disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup "
             "promo promoted promotion recommended related replies respond share sharing sidebar social sponsor sponsored subscribe "
             "toolbar widget".split())
-# Words in a name that speak of the page's layout ("with-sidebar") or an article's topic ("category-social"), not of the element.
-LAYOUT = set("has no with without".split())
-TOPIC = set("category tag topic".split())
-MAIN = re.compile(r"<(article|main)(?=[\s/>])([^>]*)>", re.I)
+# Words that may stand beside those ("site-footer"); any other one makes a name speak of a subject ("share-prices") or layout ("with-sidebar").
+BESIDE = set("area bar block body bottom box button buttons center column container content fixed float form global group head header heading "
+             "holder inner item items layout left link links list main mobile module outer page panel post posts primary region right row "
+             "secondary section sign signup site slot sticky story stories text title top unit up wrap wrapper zone".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6 p".split())
+NAMED_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)(?=[\s/>])")
 # Elements that a form only holds if it is wrapped around the page.
-PAGE_PARTS = re.compile(r"<(?:article|footer|h1|header|main|nav)(?=[\s/>])", re.I)
+PAGE_PARTS = set("article footer h1 header main nav".split())
 # Start tags that end an open element of the second set, as authors may leave out its end tag.
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
@@ -64,53 +69,78 @@ def _attributes(text: str) -> dict[str, str]:
 
 
 def _has_furniture_name(tag: str, attributes: dict[str, str]) -> bool:
-    about = LAYOUT | TOPIC if tag == "article" else LAYOUT
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+    """Whether a class or the id as a whole names page furniture.
+
+    Headings and paragraphs often have an id made of their own words, which says nothing.
+    """
+    own_id = "" if tag in HEADINGS else attributes.get("id", "")
+    for name in f"{attributes.get('class', '')} {own_id}".split():
         words = {w.lower() for w in WORD.findall(name)}
-        if NAMES & words and not about & words:
+        if NAMES & words and words <= NAMES | BESIDE:
             return True
     return False
 
 
-def _end_of(tag: str, page: str, at: int) -> int:
-    """Where the element ends whose start tag ends at ``at``."""
-    depth = 1
-    for match in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])", re.I).finditer(page, at):
-        depth += -1 if match[1] else 1
-        if not depth:
-            return match.start()
-    return len(page)
-
-
-def _wraps_article(tag: str, page: str, at: int, article_seen: bool) -> bool:
-    """Whether the element holds the main element or the page's first article.
-
-    Later articles inside an element named as furniture are comments or teasers.
-    """
-    if not MAIN.search(page, at):
-        return False
-    return any(m[1].lower() == "main" or not article_seen and not _has_furniture_name("article", _attributes(m[2]))
-               for m in MAIN.finditer(page, at, _end_of(tag, page, at)))
-
-
-def _wraps_page(page: str, at: int) -> bool:
-    """Whether the form whose start tag ends at ``at`` is wrapped around the page's content."""
-    end = _end_of("form", page, at)
-    return 2 * (end - at) > len(page) or PAGE_PARTS.search(page, at, end) is not None
-
-
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool, article_seen: bool, page: str, at: int) -> bool:
-    page_form = tag == "form" and _wraps_page(page, at)
+class Outline:
+    """Where a page's elements end and its articles lie, found in one pass once it is asked for."""
+
+    def __init__(self, page: str):
+        self.page = page
+
+    @cached_property
+    def ends(self) -> dict[int, int]:
+        """By the place of its start tag, where an element's end tag begins; missing if it has none."""
+        found: dict[int, int] = {}
+        open_ = defaultdict(list)
+        self.mains: list[int] = []
+        self.articles: list[int] = []
+        self.parts: list[int] = []
+        for match in NAMED_TAG.finditer(self.page):
+            tag, at = match[2].lower(), match.start()
+            if match[1]:
+                if open_[tag]:
+                    found[open_[tag].pop()] = at
+                continue
+            open_[tag].append(at)
+            if tag in PAGE_PARTS:
+                self.parts.append(at)
+                if tag == "main":
+                    self.mains.append(at)
+                elif tag == "article" and not _has_furniture_name(tag, _attributes(self.page[match.end():self.page.find(">", at)])):
+                    self.articles.append(at)
+        return found
+
+    def holds(self, kind: str, start: int) -> bool:
+        """Whether one of the ``mains``, ``articles`` or ``parts`` lies in the element that starts there."""
+        end = self.ends.get(start, len(self.page))
+        places = getattr(self, kind)
+        after = bisect_right(places, start)
+        return after < len(places) and places[after] < end
+
+    def wraps_article(self, start: int, article_seen: bool) -> bool:
+        """Whether the element holds the main element or the page's first article.
+
+        Later articles inside an element named as furniture are comments or teasers.
+        """
+        return self.holds("mains", start) or not article_seen and self.holds("articles", start)
+
+    def wraps_page(self, start: int) -> bool:
+        """Whether a form is wrapped around the page's content."""
+        return 2 * (self.ends.get(start, len(self.page)) - start) > len(self.page) or self.holds("parts", start)
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool, article_seen: bool, outline: Outline, start: int) -> bool:
+    page_form = tag == "form" and outline.wraps_page(start)
     if tag in FURNITURE and not page_form or tag == "header" and not in_article:
         return True
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
     role = attributes.get("role")
-    if role in ROLES and not (role == "form" and (page_form or _wraps_article(tag, page, at, article_seen))):
+    if role in ROLES and not (role == "form" and (page_form or outline.wraps_article(start, article_seen))):
         return True
     if tag in ("html", "body", "article", "main") or page_form or not _has_furniture_name(tag, attributes):
         return False
-    return not _wraps_article(tag, page, at, article_seen)
+    return not outline.wraps_article(start, article_seen)
 
 
 def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
@@ -121,7 +151,7 @@ def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
     stack = [("", 0, False, False)]
     parts: list[str] = []
     links = in_article = 0
-    article_seen = False
+    article_seen, outline = False, Outline(page)
 
     def end_block() -> None:
         nonlocal links
@@ -180,7 +210,7 @@ def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
             at = end.end() if end else len(page)
             continue
         attributes = {} if furniture else _attributes(match[3])
-        furniture = furniture or _is_furniture(tag, attributes, in_article > 0, article_seen, page, at)
+        furniture = furniture or _is_furniture(tag, attributes, in_article > 0, article_seen, outline, match.start())
         if tag in CONTAINERS and not furniture:
             names = sorted({re.sub(r"\d+", "", c) for c in html.unescape(attributes.get("class", "")).split()} - {""})
             containers.append(Container(container, f"{containers[container].path}/{'.'.join([tag, *names])}", tag))

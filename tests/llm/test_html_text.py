@@ -1,5 +1,7 @@
 """Main texts of small pages written for the test."""
 
+import time
+
 from quarry.llm.html_text import best_path, extract_main_text, page_blocks, text_at
 
 FURNITURE = ('<nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies</div>', '<aside>More</aside>'
@@ -53,6 +55,23 @@ def test_forms_and_names_around_an_article_do_not_hide_it():
     assert text_at(blocks, containers, best_path(blocks, containers)) == TEXT
 
 
+def test_names_made_of_a_subject_and_formulas_stay():
+    body = ("<article><h1>Title</h1><h2 id='related-work'>Related work</h2><p>One.</p><section id='share-prices'><h2 id='social-history'>Social "
+            "history</h2><p id='comments'>Where <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math> holds.</p></section>"
+            "<div class='share-buttons'>Share</div><div class='related-posts'>More</div><p class='notice'>We moved.</p></article>")
+    blocks, containers = page_blocks(page(body))
+    assert text_at(blocks, containers, best_path(blocks, containers)) == (
+        "Title\nRelated work\nOne.\nSocial history\nWhere x=2 holds.")
+
+
+def test_time_grows_with_the_page():
+    """Adverts before the article, with and without end tags."""
+    for advert in ("<div class='ad'>Buy</div>", "<form><div class='ad'>Buy</div></form>", "<div class='ad'>"):
+        start = time.process_time()
+        page_blocks(page(advert * 50_000 + f"<article>{ARTICLE}</article>"))
+        assert time.process_time() - start < 20
+
+
 def test_host_consensus_corrects_a_page(spark):
     teaser = "<div class='teasers'><p>" + "Read this other story on our site. " * 9 + "</p></div>"
     body = lambda text: f"<div class='story n7'><p>{text}</p></div>"
