@@ -1,8 +1,8 @@
 """Detection of evaluation passages in training documents.
 
 The evaluation items are cut into windows of consecutive normalised words.
-Their hash set is broadcast, and every document's own windows are looked up in
-it.  Words are runs of ASCII letters and digits and of any other character
+Their hashes are broadcast with the items' text; every document's own windows are
+looked up among them, and hits are compared with the text.  Words are runs of ASCII letters and digits and of any other character
 beyond ASCII, in lower case.
 """
 
@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from xxhash import xxh3_64_intdigest
 
 from quarry.sinks import Workspace
 from quarry.sources import scan_table
@@ -27,31 +29,72 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(NORMALISED).split()
 
 
-def item_windows(items: list[tuple[str, bytes]], size: int) -> dict[int, dict[bytes, set[str]]]:
-    """Window text to item ids, by window length; a shorter item is one window."""
-    windows: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-    for item_id, text in items:
+class Windows:
+    """The items' windows of one length: sorted hashes, and where each window stands in the items' text."""
+
+    def __init__(self, text: bytes, hashes: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        order = np.lexsort((items, hashes))
+        hashes, items, starts, ends = (c[order] for c in (hashes, items, starts, ends))
+        # a window that an item repeats counts once
+        fresh = np.ones(len(hashes), bool)
+        for i in np.flatnonzero((hashes[1:] == hashes[:-1]) & (items[1:] == items[:-1])).tolist():
+            fresh[i + 1] = text[starts[i]:ends[i]] != text[starts[i + 1]:ends[i + 1]]
+        self.text = text
+        self.hashes, self.items, self.starts, self.ends = (c[fresh] for c in (hashes, items, starts, ends))
+
+    def look_up(self, texts: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Number of each text that is a window, and the number of each item that has it."""
+        hashes = np.fromiter(map(xxh3_64_intdigest, texts), np.uint64, len(texts))
+        first = np.searchsorted(self.hashes, hashes)
+        held = first < len(self.hashes)
+        held[held] = self.hashes[first[held]] == hashes[held]
+        for i in np.flatnonzero(held).tolist():
+            at = int(first[i])
+            while at < len(self.hashes) and self.hashes[at] == hashes[i]:
+                # equal hashes are only a hint
+                if self.text[self.starts[at]:self.ends[at]] == texts[i]:
+                    yield i, int(self.items[at])
+                at += 1
+
+
+def item_windows(items: list[tuple[str, bytes]], size: int) -> tuple[list[str], dict[int, Windows]]:
+    """The items' ids, and their windows by length; a shorter item is one window."""
+    parts: list[bytes] = []
+    found: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
+    at = 0
+    for number, (_, text) in enumerate(items):
         words = words_of(text)
-        length = min(size, len(words))
-        for i in range(len(words) - length + 1 if words else 0):
-            windows[length][b" ".join(words[i:i + length])].add(item_id)
-    return {length: dict(found) for length, found in windows.items()}
-
-
-def match_windows(text: bytes | None, windows: dict[int, dict[bytes, set[str]]]) -> dict:
+        joined = b" ".join(words)
+        if words:
+            length = min(size, len(words))
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            ends = np.cumsum(sizes + 1) - 1
+            starts, ends = (ends - sizes)[:len(words) - length + 1], ends[length - 1:]
+            hashes = np.fromiter((xxh3_64_intdigest(joined[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)),
+                                 np.uint64, len(starts))
+            found[length].append((hashes, np.full(len(starts), number, np.int32), starts + at, ends + at))
+        parts.append(joined)
+        at += len(joined)
+    whole = b"".join(parts)
+    return [item_id for item_id, _ in items], {
+        length: Windows(whole, *map(np.concatenate, zip(*rows, strict=True))) for length, rows in found.items()}
+
+
+def match_windows(text: bytes | None, ids: list[str], windows: dict[int, Windows]) -> dict:
     """Number of words, word ranges covered by occurring windows, and their items."""
     words = words_of(text)
     joined = b" ".join(words)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(lengths + 1) - 1
     starts, ends = (ends - lengths).tolist(), ends.tolist()
-    hits, items = [], set()
+    hits, items = set(), set()
     for length, known in windows.items():
-        for i, (a, b) in enumerate(zip(starts, ends[length - 1:])):
-            if joined[a:b] in known:
-                hits.append({"first": i, "past": i + length})
-                items |= known[joined[a:b]]
-    return {"n_words": len(words), "hits": hits, "items": sorted(items)}
+        for first in range(0, len(words) - length + 1, 1 << 16):
+            past = min(first + (1 << 16), len(words) - length + 1)
+            for i, item in known.look_up([joined[a:b] for a, b in zip(starts[first:past], ends[first + length - 1:past + length - 1])]):
+                hits.add((first + i, first + i + length))
+                items.add(ids[item])
+    return {"n_words": len(words), "hits": [{"first": a, "past": b} for a, b in sorted(hits)], "items": sorted(items)}
 
 
 def _matcher(items: DataFrame, size: int) -> Column:
@@ -61,7 +104,7 @@ def _matcher(items: DataFrame, size: int) -> Column:
 
     @F.pandas_udf(MATCH)
     def scan(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([match_windows(t, windows.value) for t in texts], columns=["n_words", "hits", "items"])
+        return pd.DataFrame([match_windows(t, *windows.value) for t in texts], columns=["n_words", "hits", "items"])
 
     return scan(F.col("text").cast("binary"))
 

@@ -201,14 +201,15 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
     share the smallest ``doc_id`` one is kept.
     """
     ws = Workspace.fresh(docs.sparkSession, "keyed-documents")
+    row = "_" * max(map(len, docs.columns)) + "row"  # longer than any column of the documents
     # stored, as a recomputed row may get another number
-    ws.overwrite(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    ws.overwrite(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
     rows = ws.read("documents")
     # unique, and ordered like doc_id with missing ones last
-    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(row).alias("row"))
     groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), shingle, max_bits)
-    copies = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias(row))
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,30 +100,37 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
               StructField("length", LongType()), StructField("ids_crc32", LongType()),
               StructField("doc_tokens", LongType()), StructField("ids", ArrayType(IntegerType()))]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(tokenizer)
-        for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
-                rows, pieces, parts = [], [], []
-                for row, text in enumerate(batch.column(1)):
-                    ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
-                    for start in range(0, len(ids), capacity):
-                        part = ids[start:start + capacity]
-                        rows.append(row)
-                        pieces.append((start, len(part), zlib.crc32(part), len(ids)))
-                        parts.append(part)
-                ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-                columns = [batch.column(0).take(pa.array(rows, pa.int64())),
-                           *(pa.array(c, pa.int64()) for c in zip(*pieces, strict=True)),
-                           pa.ListArray.from_arrays(ends, np.concatenate(parts).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
+
+        def take(batch: pa.RecordBatch, rows: list[int], pieces: list[tuple], parts: list[np.ndarray]) -> pa.RecordBatch:
+            ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+            columns = [batch.column(0).take(pa.array(rows, pa.int64())),
+                       *(pa.array(c, pa.int64()) for c in zip(*pieces, strict=True)),
+                       pa.ListArray.from_arrays(ends, np.concatenate(parts).astype(np.int32))]
+            return pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
+
+        for batch in batches:
+            rows, pieces, parts, held = [], [], [], 0
+            for row, text in enumerate(batch.column(1)):
+                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                for start in range(0, len(ids), capacity):
+                    part = ids[start:start + capacity]
+                    rows.append(row)
+                    pieces.append((start, len(part), zlib.crc32(part), len(ids)))
+                    parts.append(part)
+                    held += len(part)
+                    if held >= most:
+                        yield take(batch, rows, pieces, parts)
+                        rows, pieces, parts, held = [], [], [], 0
+            if rows:
+                yield take(batch, rows, pieces, parts)
 
     return docs.select("doc_id", "text").mapInArrow(cut, StructType(fields))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048,
-                   group_docs: int = 10_000) -> DataFrame:
+                   group_docs: int = 10_000, group_bytes: int = 1 << 25) -> DataFrame:
     """Assign every token of every document to a place in a training sequence.
 
     One row per piece: ``doc_id``, ``start`` (ids of the document before the
@@ -131,14 +138,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
     ``sequence_id`` and ``offset`` in the sequence.  A sequence is the ids of
     its pieces in the order of their offsets.
 
-    ``group_docs`` is the mean number of documents whose pieces are packed
-    together; it bounds a task's memory and hardly changes the padding.  Pieces
+    ``group_docs`` and ``group_bytes`` bound the mean number of documents and the
+    bytes of text whose pieces are packed together, and with them a task's memory;
+    they hardly change the padding.  Pieces
     of one document may fall into different groups, so a very long document
     spreads over many.  A null or empty text is one piece holding the end
     token; repeated rows are packed like any others; an empty table gives no
     rows; columns other than ``doc_id`` and ``text`` are not read.
     """
-    groups = max(1, math.ceil(docs.count() / group_docs))
+    count, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    groups = max(1, math.ceil(count / group_docs), math.ceil((size or 0) / group_bytes))
     pieces = tokenize_pieces(docs, tokenizer, end_id, capacity).withColumn(
         "group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     schema = StructType([*(f for f in pieces.schema if f.name != "group"),

@@ -1,9 +1,11 @@
 """Contamination reports against looking for each item word by word."""
 
+import pickle
 import re
 
 import pytest
 
+from quarry.llm import decontamination
 from quarry.llm.decontamination import find_contamination, remove_contaminated
 
 ITEM = "The quick brown fox, which was 7 years old, jumped over one lazy dog at noon today"
@@ -51,3 +53,17 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert find_contamination(docs, items).count() == 0
     assert remove_contaminated(spark.createDataFrame(DOCS, "doc_id long, text string"), items).count() == len(DOCS)
+
+
+def test_equal_hashes_of_other_windows_are_no_hits(monkeypatch):
+    monkeypatch.setattr(decontamination, "xxh3_64_intdigest", lambda text: len(text) % 3)
+    ids, windows = decontamination.item_windows([("a", b"one two six"), ("b", b"one two six ten"), ("c", b"to be")], 3)
+    found = decontamination.match_windows(b"so one two six be to be", ids, windows)
+    assert found == {"n_words": 7, "hits": [{"first": 1, "past": 4}, {"first": 5, "past": 7}], "items": ["a", "b", "c"]}
+
+
+def test_sent_windows_stay_small():
+    words = [b"%x" % (i * 7919 % 99991) for i in range(200_000)]
+    sent = decontamination.item_windows([("x", b" ".join(words))], 13)
+    size = len(pickle.dumps(sent))
+    assert size < 8 * len(b" ".join(words))
