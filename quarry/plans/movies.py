@@ -243,8 +243,11 @@ def cast_changes(credits: DataFrame) -> DataFrame:
     docs = credits.select("id", "loaded_at", ids.alias("ids"))
     w = Window.partitionBy("id").orderBy("loaded_at")
     docs = docs.withColumn("prev", F.lag("ids").over(w)).withColumn("k", F.row_number().over(w))
-    changes = [F.transform(F.array_except(x, y), lambda actor, change=change: F.struct(actor.alias("actor_id"), F.lit(change).alias("change")))
-               for x, y, change in (("ids", "prev", "added"), ("prev", "ids", "removed"))]
+
+    def changed(these: str, others: str, change: str) -> Column:
+        return F.transform(F.array_except(these, others), lambda actor: F.struct(actor.alias("actor_id"), F.lit(change).alias("change")))
+
+    changes = [changed("ids", "prev", "added"), changed("prev", "ids", "removed")]
     return docs.where(F.col("k") > 1).select(F.col("id").alias("movie_id"), "loaded_at", F.inline(F.concat(*changes)))
 
 
