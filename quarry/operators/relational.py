@@ -12,7 +12,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-
 # -- projections --------------------------------------------------------------
 
 def select_first_n(df: DataFrame, n: int) -> DataFrame:
@@ -69,8 +68,6 @@ def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, "left_anti")
 
 
-# -- aggregates -----------------------------------------------------------------
-
 # -- windows --------------------------------------------------------------------
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -99,6 +96,3 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """The first k rows of each group under ``order``, numbered 1..k."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
-
-
-# -- set operations ---------------------------------------------------------------

@@ -130,6 +130,28 @@ def test_extraction_without_answers(spark):
     assert extraction.finish_lookups(extraction.listings(), movies_api.recorded(spark.createDataFrame([], LOOKUP_SCHEMA))).count() == 0
 
 
+def parsed(text):
+    """A body that is a whole JSON object, or None."""
+    try:
+        body = json.loads(text or "")
+    except ValueError:
+        return None
+    return body if isinstance(body, dict) else None
+
+
+def test_extraction_of_the_recorded_answers(spark, small):
+    """What each movie of each run got, worked out in plain Python."""
+    loaded = {(r.movie_id, r.endpoint) for r in spark.read.parquet(f"{small}/movie_api_lookups.parquet").collect()
+              if r.status_code == 200 and parsed(r.body)}
+    expected = {}
+    for r in spark.read.parquet(f"{small}/movie_api_pages.parquet").sort("run_at", "page", "request_id").collect():
+        for m in (parsed(r.body) or {}).get("results") or [] if r.status_code == 200 else []:
+            expected.setdefault((r.run_at, m["id"]), (m.get("title"), m.get("release_date"), m["popularity"], r.page,
+                                                      (m["id"], "details") in loaded, (m["id"], "credits") in loaded))
+    got = {(r.run_at, r.id): tuple(r)[2:] for r in movies_api.load_query(spark, small).collect()}
+    assert got == expected and got
+
+
 def test_recorded_lookups_are_tried_in_order(spark, small):
     """Tries and answers of the recorded tables, worked out in plain Python."""
     listed = {r.id for r in movies_api.listing_replay_query(spark, small).select("id").distinct().collect()} - {None}
@@ -137,16 +159,9 @@ def test_recorded_lookups_are_tried_in_order(spark, small):
     for r in spark.read.parquet(f"{small}/movie_api_lookups.parquet").sort("fetched_at", "request_id").collect():
         answers.setdefault((r.movie_id, r.endpoint), []).append(r)
 
-    def usable(r):
-        try:
-            body = json.loads(r.body or "")
-        except ValueError:
-            return False
-        return r.status_code == 200 and isinstance(body, dict) and len(body) > 0
-
     expected = []
     for key in ((i, e) for i in listed for e in ("details", "credits")):
-        good = next(((n, r.request_id) for n, r in enumerate(answers.get(key, [])[:3], 1) if usable(r)), None)
+        good = next(((n, r.request_id) for n, r in enumerate(answers.get(key, [])[:3], 1) if r.status_code == 200 and parsed(r.body)), None)
         expected.append((*key, *((good[0], True, good[1]) if good else (3, False, None))))
     got = [(r.id, r.endpoint, r.tries, r.loaded, r.request_id) for r in movies_api.resume_query(spark, small).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
