@@ -33,7 +33,15 @@ RECORD = ("page_id string, url string, record_type string, refers_to string, pay
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    # Hadoop's names for object stores have an s3 address here
+    scheme, _, rest = path.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if scheme in ("s3a", "s3n") else path)
+
+
+def _with_scheme(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the cluster's default file system where it has none, as Spark itself reads it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def format_record(page_id: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
@@ -157,7 +165,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, frame_by
     rows = rows.join(revisits, (rows.page_id == revisits.copy_id) & (F.sha1("payload") == revisits.sha1), "left").select(
         F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "payload", "refers_to")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    archives = ws.namespace("archives")
+    archives = _with_scheme(pages.sparkSession, ws.namespace("archives"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, target = _open(archives)

@@ -35,6 +35,13 @@ def test_round_trip_with_revisits(spark):
             assert zstandard.ZstdDecompressor().stream_reader(io.BytesIO(file.read()), read_across_frames=True).read(8) == b"WARC/1.1"
 
 
+def test_folder_without_a_scheme_is_on_the_default_file_system(spark):
+    pages = spark.createDataFrame([(1, None, "x")], "page_id long, url string, html string")
+    index = write_archives(pages, Workspace.fresh(spark, "test").root.removeprefix("file:"))
+    assert [r.file.startswith("file:/") for r in index.collect()] == [True]
+    assert read_archives(index).count() == 1
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(pages, Workspace.fresh(spark, "test").root)).count() == 0
