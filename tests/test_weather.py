@@ -100,3 +100,15 @@ def test_correction_from_nan_to_null_counts(spark):
         "1D AS wind_speed_10m", "cast(fetched_at AS timestamp) AS fetched_at")
     got = W.refetch_audit(df).first()
     assert (got.readings, got.refetched, got.corrected) == (2, 2, 1)
+
+
+def test_a_daily_run_reads_only_its_fetch_day(spark, tmp_path, monkeypatch):
+    spark.range(3).selectExpr(
+        "'A' AS station_id", "timestamp_ntz '2026-01-01 05:00:00' AS time", "double(id) AS temperature_2m", "id AS relative_humidity_2m",
+        "double(id) AS wind_speed_10m", "timestamp '2026-01-01 23:30:00Z' + make_interval(0, 0, 0, 0, int(id)) AS fetched_at",
+    ).write.parquet(str(tmp_path / "weather_readings.parquet"))
+    runs = []
+    monkeypatch.setattr(J, "run_daily_increment", lambda ws, fetched: runs.append(fetched))
+    J.daily_incremental_query(spark, str(tmp_path))
+    assert [[r.temperature_2m for r in run.orderBy("fetched_at").collect()] for run in runs] == [[0.0], [1.0, 2.0]]
+    assert all("PartitionFilters: [isnotnull(landed_day" in run._jdf.queryExecution().toString() for run in runs)
