@@ -111,3 +111,18 @@ def test_stored_snapshots_equal_replayed_history(spark, small):
     assert rows(history.read()) == rows(J.movie_history(listings, details))
     with pytest.raises(ValueError, match="older"):
         history.run(current, runs[0].astimezone(dt.timezone.utc))
+
+
+def test_a_cast_run_reads_only_days_since_the_last(spark, tmp_path, monkeypatch):
+    """Three loads on three days; the second cast has lost an actor, whose row stays."""
+    for table, schema in (("movie_listings", M.LISTINGS_SCHEMA), ("movie_credits", M.CREDITS_SCHEMA)):
+        cast = """concat('[{"id": 1, "name": "A', id, '"}', if(id = 0, ', {"id": 2, "name": "B"}]', ']'))"""
+        given = {"id": "7L", "cast": cast, "loaded_at": "timestamp '2026-01-01 23:30:00Z' + make_interval(0, 0, 0, int(id))"}
+        spark.range(3).selectExpr(*[f"cast({given.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+                                  ).write.parquet(str(tmp_path / f"{table}.parquet"))
+    read, run = [], J.MovieTargets.run_credits
+    monkeypatch.setattr(J.MovieTargets, "run_credits", lambda t, rows: (read.append(rows), run(t, rows)))
+    found = J.stg_credits_incremental_query(spark, str(tmp_path))
+    assert sorted((r.movie_id, r.actor_id, r.actor_name) for r in found.collect()) == [(7, 1, "A2"), (7, 2, "B")]
+    # a lookup may come an hour after its listing, so a run starts with the day of the newest row it has
+    assert [rows.count() for rows in read] == [1, 2, 2]
