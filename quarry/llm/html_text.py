@@ -60,7 +60,8 @@ class Block(NamedTuple):
 
 class Container(NamedTuple):
     parent: int
-    path: str
+    # the last step of its path: the tag and the classes
+    step: str
     tag: str
 
 
@@ -213,7 +214,7 @@ def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
         furniture = furniture or _is_furniture(tag, attributes, in_article > 0, article_seen, outline, match.start())
         if tag in CONTAINERS and not furniture:
             names = sorted({re.sub(r"\d+", "", c) for c in html.unescape(attributes.get("class", "")).split()} - {""})
-            containers.append(Container(container, f"{containers[container].path}/{'.'.join([tag, *names])}", tag))
+            containers.append(Container(container, ".".join([tag, *names]), tag))
             container = len(containers) - 1
         if tag in ("article", "main"):
             in_article += 1
@@ -221,6 +222,30 @@ def page_blocks(page: str) -> tuple[list[Block], list[Container]]:
         stack.append((tag, container, furniture, link or tag == "a"))
 
 
+def path_of(containers: list[Container], at: int) -> str:
+    steps = []
+    while at:
+        steps.append(f"/{containers[at].step}")
+        at = containers[at].parent
+    return "".join(reversed(steps))
+
+
+def path_numbers(containers: list[Container]) -> list[int]:
+    """A number for each container, the same where the paths are.
+
+    The paths themselves would take memory with the square of the depth.
+    """
+    numbers: dict[tuple[int, str], int] = {}
+    found = [0]
+    for parent, step, _ in containers[1:]:
+        number = found[parent]
+        # classes may hold slashes, too
+        for part in step.split("/"):
+            number = numbers.setdefault((number, part), len(numbers) + 1)
+        found.append(number)
+    return found
+
+
 def best_path(blocks: list[Block], containers: list[Container]) -> str | None:
     """The path of the article around the text that is not a link; empty for the whole page.
 
@@ -235,19 +260,21 @@ def best_path(blocks: list[Block], containers: list[Container]) -> str | None:
         own[block.container] += running
         titled[block.container] |= block.is_title and running > 0
     score, total = [float(n) for n in own], own.copy()
-    by_path: dict[str, float] = {}
+    paths = path_numbers(containers)
+    by_path: dict[int, float] = {}
     for i in range(len(containers) - 1, 0, -1):
-        parent, path, _ = containers[i]
+        parent = containers[i].parent
         score[parent] += score[i] * (1.01 if containers[parent].tag in ("article", "main") else 0.5)
         total[parent] += total[i]
         titled[parent] |= titled[i]
-        by_path[path] = by_path.get(path, 0) + score[i]
+        by_path[paths[i]] = by_path.get(paths[i], 0) + score[i]
     if not any(by_path.values()):
         return None
-    best = max(by_path, key=lambda p: (by_path[p], p))
-    core = max((i for i in range(1, len(containers)) if containers[i].path == best), key=lambda i: score[i])
-    whole = whole_article(core, containers, own, total, titled)
-    return containers[whole].path
+    most = max(by_path.values())
+    tied = {paths[i]: i for i in range(1, len(containers)) if by_path[paths[i]] == most}
+    best = max(tied, key=lambda p: path_of(containers, tied[p])) if len(tied) > 1 else next(iter(tied))
+    core = max((i for i in range(1, len(containers)) if paths[i] == best), key=lambda i: score[i])
+    return path_of(containers, whole_article(core, containers, own, total, titled))
 
 
 def whole_article(core: int, containers: list[Container], own: list[int], total: list[int], titled: list[bool]) -> int:
@@ -275,9 +302,15 @@ def whole_article(core: int, containers: list[Container], own: list[int], total:
 
 def text_at(blocks: list[Block], containers: list[Container], path: str | None) -> str:
     """The blocks inside containers at ``path``, one per line; of the whole page if it is empty or null."""
+    path = path or ""
     inside = [not path]
-    for parent, own, _ in containers[1:]:
-        inside.append(inside[parent] or own == path)
+    # how much of the path a container's own one makes up; -1 if it leads elsewhere
+    reached = [0]
+    for parent, step, _ in containers[1:]:
+        start = reached[parent]
+        follows = start >= 0 and path.startswith(f"/{step}", start)
+        reached.append(start + 1 + len(step) if follows else -1)
+        inside.append(inside[parent] or reached[-1] == len(path))
     return "\n".join(b.text for b in blocks if inside[b.container])
 
 

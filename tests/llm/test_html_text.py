@@ -1,6 +1,7 @@
 """Main texts of small pages written for the test."""
 
 import time
+import tracemalloc
 
 from quarry.llm.html_text import best_path, extract_main_text, page_blocks, text_at
 
@@ -72,6 +73,17 @@ def test_time_grows_with_the_page():
         assert time.process_time() - start < 20
 
 
+def test_memory_grows_with_the_page():
+    """Containers without end tags lie ever deeper in each other."""
+    text = page("<div class='entry a/b'>" * 10_000 + ARTICLE)
+    tracemalloc.start()
+    blocks, containers = page_blocks(text)
+    assert text_at(blocks, containers, best_path(blocks, containers)) == TEXT
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
+
+
 def test_host_consensus_corrects_a_page(spark):
     teaser = "<div class='teasers'><p>" + "Read this other story on our site. " * 9 + "</p></div>"
     body = lambda text: f"<div class='story n7'><p>{text}</p></div>"
